@@ -83,12 +83,13 @@ def lead_pairs(sequences: DataFrame, n_in: int = N_IN, n_out: int = N_OUT,
     """Persistence pairs of complete sequences: ``(id, start, lead, pred_px, truth_px)``.
 
     For window start ``s`` the forecast is frame ``s + n_in - 1`` and the truth of
-    lead ``L`` is frame ``s + n_in - 1 + L``. The truth frames are read with
-    ``lead()`` over the event's frames in time order, so the pairing happens inside
-    one partitioning by event instead of a self-join.
+    lead ``L`` is frame ``s + n_in - 1 + L``. The truth frame of lead ``L`` is read
+    with a one-frame range window ``[t + L, t + L]`` over the event's frames, so the
+    pairing happens inside one partitioning by event instead of a self-join, and a
+    missing frame gives a NULL truth rather than a shifted one.
     """
     w = Window.partitionBy("id").orderBy("t")
-    leads = [F.lead("pixels", k).over(w).alias(f"_l{k}") for k in range(1, n_out + 1)]
+    leads = [F.first("pixels").over(w.rangeBetween(k, k)).alias(f"_l{k}") for k in range(1, n_out + 1)]
     base = sequences.select("id", "t", "pixels", *leads)
     first, last = n_in - 1, n_frames - n_out - 1
     base = base.where((F.col("t") >= first) & (F.col("t") <= last))
@@ -98,7 +99,7 @@ def lead_pairs(sequences: DataFrame, n_in: int = N_IN, n_out: int = N_OUT,
         "id", (F.col("t") - first).cast("int").alias("start"), F.col("pixels").alias("pred_px"),
         F.explode(truths).alias("_p"),
     ).select("id", "start", F.col("_p.lead").cast("int").alias("lead"), "pred_px",
-             F.col("_p.truth_px").alias("truth_px"))
+             F.col("_p.truth_px").alias("truth_px")).where(F.col("truth_px").isNotNull())
 
 
 def explode_pixel_pairs(frame_pairs: DataFrame, key: Sequence[str],

@@ -309,13 +309,13 @@ def dssim(frame_pairs: DataFrame, key: Sequence[str], data_range: float = 255.0,
     c1 = (0.01 * data_range) ** 2
     c2 = (0.03 * data_range) ** 2
     px = frame_pairs.select(
-        *key, "h", "w", F.posexplode("truth_px").alias("k", "a"), "pred_px",
+        *key, "h", "w", F.posexplode("truth_px").alias("_k", "a"), "pred_px",
     ).select(
         *key, "h", "w",
-        (F.col("k") / F.col("w")).cast("int").alias("y"),
-        F.pmod(F.col("k"), F.col("w")).alias("x"),
+        (F.col("_k") / F.col("w")).cast("int").alias("y"),
+        F.pmod(F.col("_k"), F.col("w")).alias("x"),
         F.col("a").cast("double").alias("a"),
-        F.get(F.col("pred_px"), F.col("k")).cast("double").alias("b"),
+        F.get(F.col("pred_px"), F.col("_k")).cast("double").alias("b"),
     )
     px = px.withColumn("_nan", F.when(is_missing("a") | is_missing("b"), 1).otherwise(0))
     px = px.select(
