@@ -125,3 +125,24 @@ def unwrap_frames(stacked: DataFrame) -> DataFrame:
         "file_name", "file_index", "id",
         F.posexplode("frames").alias("pos", "pixels"),
     )
+
+
+def complete_frames(frames: DataFrame, key: str = "id", n_frames: int | None = FRAME_COUNT) -> DataFrame:
+    """Usable frames once each, of groups whose frames cover ``t = 0 .. n_frames-1``.
+
+    As in :func:`sequences`, copies are dropped and coverage counted within one
+    partitioning by ``key``, so the wide rows are shuffled once.
+    """
+    df = frames.where(full_pixels())
+    ordered = Window.partitionBy(key).orderBy("file_name", "file_index", "t")
+    same_as_prev = (
+        (F.lag("file_name").over(ordered) == F.col("file_name"))
+        & (F.lag("file_index").over(ordered) == F.col("file_index"))
+        & (F.lag("t").over(ordered) == F.col("t"))
+    )
+    df = df.withColumn("_copy", F.coalesce(same_as_prev, F.lit(False))).where(~F.col("_copy")).drop("_copy")
+    if n_frames is None:
+        return df
+    in_range = F.when((F.col("t") >= 0) & (F.col("t") < n_frames), F.col("t"))
+    df = df.withColumn("_covered", F.size(F.collect_set(in_range).over(Window.partitionBy(key))))
+    return df.where(F.col("_covered") == n_frames).drop("_covered")
