@@ -104,11 +104,16 @@ def lead_pairs(sequences: DataFrame, n_in: int = N_IN, n_out: int = N_OUT,
 
 def explode_pixel_pairs(frame_pairs: DataFrame, key: Sequence[str],
                         pred: str = "pred_px", truth: str = "truth_px") -> DataFrame:
-    """One row per pixel index ``k`` with ``truth`` and ``pred`` as DOUBLE."""
-    return frame_pairs.select(*key, F.posexplode(pred).alias("k", "_p"), truth).select(
+    """One row per pixel index ``k`` with ``truth`` and ``pred`` as DOUBLE.
+
+    The two arrays are zipped first, so each output row carries one value pair
+    rather than a copy of a whole frame.
+    """
+    zipped = F.arrays_zip(F.col(pred).alias("p"), F.col(truth).alias("t"))
+    return frame_pairs.select(*key, F.posexplode(zipped).alias("k", "_z")).select(
         *key, F.col("k").cast("int").alias("k"),
-        F.get(F.col(truth), F.col("k")).cast("double").alias("truth"),
-        F.col("_p").cast("double").alias("pred"),
+        F.col("_z.t").cast("double").alias("truth"),
+        F.col("_z.p").cast("double").alias("pred"),
     )
 
 

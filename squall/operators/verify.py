@@ -52,12 +52,13 @@ def forecast_pairs(forecasts: DataFrame, observed: DataFrame, n_in: int = N_IN)
         & (F.size("pred_px") == F.size("truth_px"))
     )
     joined = joined.withColumn("_matched", F.coalesce(matched, F.lit(False)))
+    zipped = F.arrays_zip(F.col("pred_px").alias("p"), F.col("truth_px").alias("t"))
     pairs = joined.where("_matched").select(
-        *FORECAST_KEY, F.posexplode("pred_px").alias("k", "_p"), "truth_px",
+        *FORECAST_KEY, F.posexplode(zipped).alias("k", "_z"),
     ).select(
         *FORECAST_KEY, F.col("k").cast("int").alias("k"),
-        F.get(F.col("truth_px"), F.col("k")).cast("double").alias("truth"),
-        F.col("_p").cast("double").alias("pred"),
+        F.col("_z.t").cast("double").alias("truth"),
+        F.col("_z.p").cast("double").alias("pred"),
     )
     unmatched = joined.where(~F.col("_matched")).select(
         *FORECAST_KEY, "t",
@@ -308,14 +309,15 @@ def dssim(frame_pairs: DataFrame, key: Sequence[str], data_range: float = 255.0,
     n = float(win * win)
     c1 = (0.01 * data_range) ** 2
     c2 = (0.03 * data_range) ** 2
+    zipped = F.arrays_zip(F.col("truth_px").alias("a"), F.col("pred_px").alias("b"))
     px = frame_pairs.select(
-        *key, "h", "w", F.posexplode("truth_px").alias("_k", "a"), "pred_px",
+        *key, "h", "w", F.posexplode(zipped).alias("_k", "_z"),
     ).select(
         *key, "h", "w",
         (F.col("_k") / F.col("w")).cast("int").alias("y"),
         F.pmod(F.col("_k"), F.col("w")).alias("x"),
-        F.col("a").cast("double").alias("a"),
-        F.get(F.col("pred_px"), F.col("_k")).cast("double").alias("b"),
+        F.col("_z.a").cast("double").alias("a"),
+        F.col("_z.b").cast("double").alias("b"),
     )
     px = px.withColumn("_nan", F.when(is_missing("a") | is_missing("b"), 1).otherwise(0))
     px = px.select(
