@@ -97,3 +97,8 @@ INGEST_FLASH_POINTS_SQL = """
 SELECT DISTINCT id, t_sec, x, y, CAST(lat AS DOUBLE) AS lat, CAST(lon AS DOUBLE) AS lon, received_utc
 FROM flash_points WHERE t_sec IS NOT NULL
 """
+
+
+FLASH_TOTALS_SQL = f"""
+SELECT id, t, sum(n)::BIGINT AS n_flashes, count(*)::BIGINT AS n_cells FROM ({GRID_FLASHES_SQL}) GROUP BY id, t
+"""

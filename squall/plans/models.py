@@ -339,3 +339,8 @@ s AS (SELECT c.model,
       FROM c JOIN o ON o.id = c.id AND o.t = c.t)
 SELECT model, count(*)::BIGINT AS n, avg(nll) AS nll, avg(kl) AS kl FROM s GROUP BY model
 """
+
+
+FORECAST_SCORES_SQL = f"""
+SELECT model, lead, hits, misses, false_alarms, correct_rejections, csi FROM ({CONTINGENCY_STATS_SQL})
+"""
