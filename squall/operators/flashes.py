@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from squall.functions.kernels import scatter_counts
 from squall.schemas import CENTER_FRAME, FRAME_COUNT, FRAME_STEP_S, LIGHTNING_GRID
 
 CELL_KEY = ["id", "t", "y", "x"]
@@ -77,18 +78,17 @@ def densify(counts: DataFrame, events: DataFrame, n_frames: int = FRAME_COUNT,
             w: int = LIGHTNING_GRID, h: int = LIGHTNING_GRID) -> DataFrame:
     """Full grids ``(id, t, counts)`` with zeros, row-major ``y*w + x``, for every event and frame.
 
-    Sparse counts are gathered per ``(id, t)`` (at most ``w*h`` entries) into a map,
-    then read out cell by cell; an event without flashes gets all-zero grids.
+    Sparse counts are gathered per ``(id, t)`` (at most ``w*h`` entries) and
+    scattered into the dense grid by a vectorised kernel; an event without flashes
+    gets all-zero grids.
     """
     sparse = counts.groupBy("id", "t").agg(
-        F.map_from_entries(F.collect_list(F.struct((F.col("y") * w + F.col("x")).alias("c"),
-                                                   F.col("n").cast("int").alias("n")))).alias("m"))
+        F.collect_list(F.struct((F.col("y") * w + F.col("x")).alias("c"), F.col("n").cast("int").alias("n")))
+        .alias("_s"))
     frames = events.select("id").distinct() \
         .select("id", F.explode(F.sequence(F.lit(0), F.lit(n_frames - 1))).alias("t"))
     joined = frames.join(sparse, ["id", "t"], "left")
-    cells = F.sequence(F.lit(0), F.lit(w * h - 1))
-    dense = F.when(F.col("m").isNull(), F.array_repeat(F.lit(0), w * h)).otherwise(
-        F.transform(cells, lambda c: F.coalesce(F.element_at(F.col("m"), c), F.lit(0))))
+    dense = scatter_counts(F.col("_s.c"), F.col("_s.n"), w * h)
     return joined.select("id", F.col("t").cast("int").alias("t"), dense.alias("counts"))
 
 

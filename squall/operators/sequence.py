@@ -110,7 +110,8 @@ def explode_pixel_pairs(frame_pairs: DataFrame, key: Sequence[str],
     rather than a copy of a whole frame.
     """
     zipped = F.arrays_zip(F.col(pred).alias("p"), F.col(truth).alias("t"))
-    return frame_pairs.select(*key, F.posexplode(zipped).alias("k", "_z")).select(
+    # The outer form keeps the optimizer from copying the zip into a filter below joins.
+    return frame_pairs.select(*key, F.posexplode_outer(zipped).alias("k", "_z")).where(F.col("k").isNotNull()).select(
         *key, F.col("k").cast("int").alias("k"),
         F.col("_z.t").cast("double").alias("truth"),
         F.col("_z.p").cast("double").alias("pred"),

@@ -54,8 +54,8 @@ def forecast_pairs(forecasts: DataFrame, observed: DataFrame, n_in: int = N_IN)
     joined = joined.withColumn("_matched", F.coalesce(matched, F.lit(False)))
     zipped = F.arrays_zip(F.col("pred_px").alias("p"), F.col("truth_px").alias("t"))
     pairs = joined.where("_matched").select(
-        *FORECAST_KEY, F.posexplode(zipped).alias("k", "_z"),
-    ).select(
+        *FORECAST_KEY, F.posexplode_outer(zipped).alias("k", "_z"),
+    ).where(F.col("k").isNotNull()).select(
         *FORECAST_KEY, F.col("k").cast("int").alias("k"),
         F.col("_z.t").cast("double").alias("truth"),
         F.col("_z.p").cast("double").alias("pred"),
@@ -311,8 +311,8 @@ def dssim(frame_pairs: DataFrame, key: Sequence[str], data_range: float = 255.0,
     c2 = (0.03 * data_range) ** 2
     zipped = F.arrays_zip(F.col("truth_px").alias("a"), F.col("pred_px").alias("b"))
     px = frame_pairs.select(
-        *key, "h", "w", F.posexplode(zipped).alias("_k", "_z"),
-    ).select(
+        *key, "h", "w", F.posexplode_outer(zipped).alias("_k", "_z"),
+    ).where(F.col("_k").isNotNull()).select(
         *key, "h", "w",
         (F.col("_k") / F.col("w")).cast("int").alias("y"),
         F.pmod(F.col("_k"), F.col("w")).alias("x"),

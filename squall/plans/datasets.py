@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.functions.columns import zscore_pixels
+from squall.functions.kernels import resize_udf
 from squall.operators import catalog as cat
 from squall.operators import flashes as fl
 from squall.operators import frames as fr
@@ -223,15 +224,20 @@ SELECT id, t FROM j GROUP BY id, t HAVING count(DISTINCT img_type) = 3
 
 def stack_channels(spark: SparkSession, root: str, size: int = 16) -> DataFrame:
     """Per radar pixel of each synthesis sample: normalised infrared and lightning, resampled
-    onto the radar grid, as one feature vector ``[ir069, ir107, lght]``."""
+    onto the radar grid, as one feature vector ``[ir069, ir107, lght]``.
+
+    The raw arrays are resampled first and z-scored after: bilinear weights sum to
+    one, so the two orders agree, and the resampler then reads plain columns.
+    """
     s = synrad_samples(spark, root)
-    side = F.sqrt(F.size(F.col("ir069"))).cast("int")
-    lside = F.lit(LIGHTNING_GRID)
-    a = rs.resize_bilinear(zscore_pixels("ir069", "ir069"), side, side, size, size)
-    b = rs.resize_bilinear(zscore_pixels("ir107", "ir107"), side, side, size, size)
-    c = rs.resize_bilinear(zscore_pixels("lght", "lght"), lside, lside, size, size)
-    stacked = s.select("id", "t", F.arrays_zip(a.alias("a"), b.alias("b"), c.alias("c")).alias("_z"))
-    return stacked.select("id", "t", F.posexplode("_z").alias("k", "v")).select(
+    grid = {r.channel: int(r.grid_size) for r in read_table(spark, root, "sensor_channels").collect()}
+    ir, lg = grid["ir069"], grid["lght"]
+    resized = s.select("id", "t", *[resize_udf(n, size)(c).alias(c)
+                                    for c, n in (("ir069", ir), ("ir107", ir), ("lght", lg))])
+    normed = resized.select("id", "t", *[zscore_pixels(c, c).alias(c) for c in ("ir069", "ir107", "lght")])
+    stacked = normed.select("id", "t", F.arrays_zip(F.col("ir069").alias("a"), F.col("ir107").alias("b"),
+                                                    F.col("lght").alias("c")).alias("_z"))
+    return stacked.select("id", "t", F.posexplode_outer("_z").alias("k", "v")).select(
         "id", "t", (F.col("k") / size).cast("int").alias("y"), F.pmod(F.col("k"), F.lit(size)).cast("int").alias("x"),
         F.array(F.col("v.a"), F.col("v.b"), F.col("v.c")).alias("f"))
 

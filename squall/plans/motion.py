@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.operators.motion import estimate_motion, extrapolate
+from squall.operators.motion import estimate_motion, estimate_motion_fixed, extrapolate, extrapolate_fixed
 from squall.plans.datasets import nowcast_windows
 from squall.schemas import N_IN, N_OUT
+from squall.sources.tables import read_table
 
 KEY = ["id", "start"]
 
@@ -29,6 +30,10 @@ def advection_forecast(spark: SparkSession, root: str, radius: int = 2, n_out: i
     Returns ``(id, start, lead, dy, dx, pixels)``: the displacement per frame step
     (rows, columns) and the forecast frame for leads ``1 .. n_out``.
     """
-    tail = window_tail(nowcast_windows(spark, root))
-    motion = estimate_motion(tail, KEY, radius)
-    return extrapolate(tail, motion, KEY, n_out)
+    tail = window_tail(nowcast_windows(spark, root)).checkpoint(eager=True)
+    side = {r.channel: int(r.grid_size) for r in read_table(spark, root, "sensor_channels").collect()}["vil"]
+    fixed = tail.where((F.col("h") == side) & (F.col("w") == side))
+    other = tail.where((F.col("h") != side) | (F.col("w") != side))
+    out = extrapolate_fixed(fixed, estimate_motion_fixed(fixed, KEY, side, radius), KEY, side, n_out)
+    rest = extrapolate(other, estimate_motion(other, KEY, radius), KEY, n_out)
+    return out.unionByName(rest)

@@ -29,3 +29,23 @@ def test_advection_covers_every_window(spark, small):
     n_windows = nowcast_windows(spark, small).select("id", "start").distinct().count()
     assert res.count() == 12 * n_windows
     assert all(len(r.pixels) == 256 for r in res.limit(20).collect())
+
+
+def test_vectorised_motion_matches_expression_version(spark):
+    from squall.operators.motion import estimate_motion_fixed, extrapolate_fixed
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(6):
+        prev = rng.integers(0, 255, (16, 16)).astype(float)
+        last = np.roll(prev, (i % 3 - 1, 1 - i % 2), axis=(0, 1))
+        rows.append((f"e{i}", 0, 16, 16, prev.ravel().tolist(), last.ravel().tolist()))
+    df = spark.createDataFrame(rows, "id string, start int, h int, w int, prev_px array<double>, last_px array<double>")
+    key = ["id", "start"]
+    a = {(r.id, r.dy, r.dx) for r in estimate_motion(df, key).collect()}
+    b = {(r.id, r.dy, r.dx) for r in estimate_motion_fixed(df, key, 16).collect()}
+    assert a == b
+    fa = {(r.id, r.lead): r.pixels for r in extrapolate(df, estimate_motion(df, key), key).collect()}
+    fb = {(r.id, r.lead): r.pixels for r in extrapolate_fixed(df, estimate_motion_fixed(df, key, 16), key, 16).collect()}
+    assert fa.keys() == fb.keys()
+    for k in fa:
+        np.testing.assert_allclose(fa[k], fb[k])
