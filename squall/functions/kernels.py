@@ -53,13 +53,16 @@ def scatter_udf(size: int):
     """UDF: sparse ``(cells, counts)`` arrays to a dense INT array of ``size`` cells, zeros elsewhere."""
     @F.pandas_udf(T.ArrayType(T.IntegerType()))
     def scatter(cells: pd.Series, counts: pd.Series) -> pd.Series:
-        out = []
-        for c, n in zip(cells, counts):
-            dense = np.zeros(size, dtype=np.int32)
+        rows, idx, vals = [], [], []
+        for r, (c, n) in enumerate(zip(cells, counts)):
             if c is not None and len(c):
-                np.add.at(dense, np.asarray(c, dtype=np.int64), np.asarray(n, dtype=np.int32))
-            out.append(dense)
-        return pd.Series(out)
+                rows.append(np.full(len(c), r, dtype=np.int64))
+                idx.append(np.asarray(c, dtype=np.int64))
+                vals.append(np.asarray(n, dtype=np.int32))
+        dense = np.zeros((len(cells), size), dtype=np.int32)
+        if rows:
+            np.add.at(dense, (np.concatenate(rows), np.concatenate(idx)), np.concatenate(vals))
+        return pd.Series(list(dense))
     return scatter
 
 

@@ -87,7 +87,10 @@ def densify(counts: DataFrame, events: DataFrame, n_frames: int = FRAME_COUNT,
         .alias("_s"))
     frames = events.select("id").distinct() \
         .select("id", F.explode(F.sequence(F.lit(0), F.lit(n_frames - 1))).alias("t"))
-    joined = frames.join(sparse, ["id", "t"], "left")
+    # Spread the (small) sparse rows before the dense grids are built, so the grid
+    # kernel runs in many tasks even when the sparse input is tiny.
+    n_parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    joined = frames.join(sparse, ["id", "t"], "left").repartition(n_parts, "id", "t")
     dense = scatter_counts(F.col("_s.c"), F.col("_s.n"), w * h)
     return joined.select("id", F.col("t").cast("int").alias("t"), dense.alias("counts"))
 

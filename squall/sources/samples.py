@@ -3,7 +3,8 @@
 Large sample sets are written in bounded chunks. Each chunk goes to its own
 partition folder with dynamic partition overwrite and is marked done once written,
 so a rerun after a stop skips finished chunks and rewrites an unfinished one
-instead of appending it twice.
+instead of appending it twice. Folders whose names start with ``_`` (staging and
+markers) are ignored by Parquet readers.
 """
 
 from __future__ import annotations
@@ -34,11 +35,16 @@ def append_chunks(df: DataFrame, path: str, key: Sequence[str], n_chunks: int =
                   partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` in ``n_chunks`` pieces by a hash of ``key``; returns the table read back.
 
-    Every row lands in exactly one chunk. The input is checkpointed once so each
-    chunk reads the same rows.
+    Every row lands in exactly one chunk. The rows are first staged once,
+    partitioned by chunk, under ``path/_staging`` (skipped on a rerun once staging
+    has completed), so each chunk write reads only its own staged partition.
     """
     spark = df.sparkSession
-    staged = df.withColumn("chunk", F.pmod(F.xxhash64(*key), F.lit(n_chunks)).cast("int")).checkpoint(eager=True)
+    staging = f"{path}/_staging"
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        (df.withColumn("chunk", F.pmod(F.xxhash64(*key), F.lit(n_chunks)).cast("int"))
+         .write.mode("overwrite").partitionBy("chunk").parquet(staging))
+    staged = spark.read.parquet(staging)
     for c in range(n_chunks):
         marker = f"{path}/_chunks/{c}.done"
         if path_exists(spark, marker):
