@@ -54,7 +54,8 @@ def usable_frames(frames: DataFrame, channels: Iterable[str] | str | None = None
     return dedupe_frames(df.where(full_pixels()))
 
 
-def sequences(frames: DataFrame, channel: str = "vil", n_frames: int | None = FRAME_COUNT) -> DataFrame:
+def sequences(frames: DataFrame, channel: str = "vil", n_frames: int | None = FRAME_COUNT,
+              keep_pixels: bool = True) -> DataFrame:
     """Usable frames of one channel for events whose frames come from one payload.
 
     Frames must hold ``h*w`` values; copies are kept once; an event whose frames
@@ -62,9 +63,12 @@ def sequences(frames: DataFrame, channel: str = "vil", n_frames: int | None = FR
     ``n_frames`` set, only events whose frames cover ``t = 0 .. n_frames-1`` are
     kept. Everything is computed within one hash partitioning by ``id``: copies
     are adjacent once sorted, and the per-event checks are window aggregates, so
-    the wide frame rows cross the network once.
+    the wide frame rows cross the network once. With ``keep_pixels=False`` the
+    pixel arrays are dropped right after the validity check, before any shuffle.
     """
     df = frames.where((F.col("channel") == channel) & full_pixels())
+    if not keep_pixels:
+        df = df.drop("pixels")
     ordered = Window.partitionBy("id").orderBy("file_name", "file_index", "t")
     same_as_prev = (
         (F.lag("file_name").over(ordered) == F.col("file_name"))
