@@ -37,7 +37,8 @@ def append_chunks(df: DataFrame, path: str, key: Sequence[str], n_chunks: int =
 
     Every row lands in exactly one chunk. The rows are first staged once,
     partitioned by chunk, under ``path/_staging`` (skipped on a rerun once staging
-    has completed), so each chunk write reads only its own staged partition.
+    has completed), so each chunk write reads only its own staged partition. A
+    rerun into the same ``path`` resumes that build; a new build needs a new path.
     """
     spark = df.sparkSession
     staging = f"{path}/_staging"

@@ -66,13 +66,17 @@ def upsert_catalog_batch(batch: DataFrame, target: str, n_buckets: int = 64) ->
 
 
 def catalog_upsert_stream(spark: SparkSession, root: str, target: str | None = None,
-                          checkpoint: str | None = None, max_files: int = 1) -> DataFrame:
+                          checkpoint: str | None = None, max_files: int = 1, n_buckets: int = 64) -> DataFrame:
     """Merge catalog deliveries, arriving as a stream, into a table keyed by
-    ``(id, img_type, file_name, file_index)``; a newer row replaces a known key."""
+    ``(id, img_type, file_name, file_index)``; a newer row replaces a known key.
+
+    ``n_buckets`` bounds how much of the table one batch rewrites; keep it fixed for
+    the life of a target table.
+    """
     target = target or work_path(spark, "catalog_table")
     checkpoint = checkpoint or work_path(spark, "catalog_stream_ck")
     _run(stream_table(spark, root, "event_catalog", max_files),
-         lambda df, _epoch: upsert_catalog_batch(df, target), checkpoint)
+         lambda df, _epoch: upsert_catalog_batch(df, target, n_buckets), checkpoint)
     return spark.read.parquet(target).select(*CATALOG.fieldNames())
 
 
