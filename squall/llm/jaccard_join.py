@@ -203,8 +203,10 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float =
 
     bands = F.array(*[F.struct(F.lit(b).alias("band"), F.xxhash64(F.substring("signature", 4 * minhash.ROWS * b + 1, 4 * minhash.ROWS)).alias("band_key"))
                       for b in range(minhash.BANDS)])
-    keyed = signed.select(F.col("doc_id").alias("text_id"), "signature", F.inline(bands))
-    clusters = connected_components(candidate_edges(in_blocks(keyed, ["band", "band_key"], "text_id", SIGNATURE_BLOCK), threshold, tolerance))
+    keyed = signed.select(F.col("doc_id").alias("text_id"), F.inline(bands))
+    # Only texts that share a band with another need their signature again.
+    groups = in_blocks(keyed, ["band", "band_key"], "text_id", SIGNATURE_BLOCK).join(signed.select(F.col("doc_id").alias("text_id"), "signature"), "text_id")
+    clusters = connected_components(candidate_edges(groups, threshold, tolerance))
 
     members = clusters.join(texts, clusters.node == texts.text_id).select("text_id", "copies", F.col("root").alias("cluster"))
     meeting = in_blocks(members, ["cluster"], "text_id", TEXT_BLOCK)
