@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import functools
 import json
+import struct
 
-import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words whose ids a worker keeps; the table is emptied when it is full.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 600_000
+
+
+def packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordEncoder(dict):
@@ -22,40 +26,45 @@ class WordEncoder(dict):
 
     def __init__(self, definition: str):
         super().__init__()
+        parts = json.loads(definition)
         self.tokenizer = Tokenizer.from_str(definition)
-        self.by_word = bool(json.loads(definition)["model"].get("end_of_word_suffix"))
+        self.by_word = bool(parts["model"].get("end_of_word_suffix"))
+        self.specials = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.lowers = self.by_word and self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
+        # How the model writes the letters up to U+00FF, if it works on bytes.
+        in_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        letters = [chr(c) for c in range(256) if chr(c).isalpha()] if "ByteLevel" in json.dumps(parts["pre_tokenizer"]) else []
+        self.written = str.maketrans({c: in_bytes.pre_tokenize_str(c)[0][0] for c in letters})
 
     def __missing__(self, word: str) -> bytes:
-        plain = word[:-1] if word[-1:] in (".", ",") and word[:-1].isalpha() else word
-        if plain.isascii() and plain.isalpha():
-            plain = self.lowered(plain)
-        if plain == word:
-            ids = self.encode_plain(word)
+        if word[-1:] in (".", ",") and word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif self.lowers and self.written and word.isalpha() and word.islower() and max(word) <= "\xff":
+            ids = packed([token.id for token in self.tokenizer.model.tokenize(word.translate(self.written))])
         else:
-            ids = self[plain] + (b"" if len(plain) == len(word) else self[word[-1]])
+            ids = self.encode_plain(word)
         self[word] = ids
         return ids
 
-    @functools.cached_property
-    def lowers(self) -> bool:
-        return self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
-
-    def lowered(self, word: str) -> str:
-        return word.lower() if self.lowers else word
+    def encode_plain(self, text: str) -> bytes:
+        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def encode_plain(self, word: str) -> bytes:
-        if word.isascii() and word.isalpha():
-            ids = [token.id for token in self.tokenizer.model.tokenize(word)]
-        else:
-            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+    def in_small_letters(self, text: str) -> str:
+        """The text as the tokenizer lowers it, where that is sure to be what Python does; else as it is."""
+        try:
+            text.encode("latin-1")
+        except UnicodeEncodeError:
+            return text
+        small = text.lower()
+        return text if any(s in small for s in self.specials) else small
 
     def encode(self, text: str) -> bytes:
         if not self.by_word:
-            return self.encode_plain(text) if text else b""
+            return self.encode_plain(text)
         if len(self) > KEPT_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        small = self.in_small_letters(text) if self.lowers else text
+        return b"".join(map(self.__getitem__, small.replace("\n", " ").split(" ")))
 
 
 @functools.lru_cache(maxsize=2)
