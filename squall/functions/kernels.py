@@ -39,13 +39,23 @@ def bilinear(frames: np.ndarray, out_h: int, out_w: int) -> np.ndarray:
     return top * (1 - fu) + bottom * fu
 
 
-def resize_udf(in_side: int, out_side: int):
-    """UDF: a square ``in_side`` frame (row-major array) to ``out_side``, as DOUBLE."""
+def _by_shape(h: pd.Series, w: pd.Series):
+    """Row positions of a batch for each frame size in it."""
+    shapes = pd.DataFrame({"h": h.to_numpy(), "w": w.to_numpy()})
+    for (rows, columns), at in shapes.groupby(["h", "w"]).indices.items():
+        yield at, int(rows), int(columns)
+
+
+def resize_udf(out_side: int):
+    """UDF: a row-major ``h x w`` frame to a square one of ``out_side``, as DOUBLE."""
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def resize(px: pd.Series) -> pd.Series:
-        a = _stack(px, in_side * in_side).reshape(-1, in_side, in_side)
-        out = bilinear(a, out_side, out_side).reshape(len(a), -1)
-        return pd.Series(list(out))
+    def resize(px: pd.Series, h: pd.Series, w: pd.Series) -> pd.Series:
+        out = np.empty(len(px), dtype=object)
+        for at, rows, columns in _by_shape(h, w):
+            frames = bilinear(_stack(px.iloc[at], rows * columns).reshape(-1, rows, columns), out_side, out_side)
+            for i, frame in zip(at, frames.reshape(len(at), -1)):
+                out[i] = frame
+        return pd.Series(out)
     return resize
 
 
@@ -82,7 +92,7 @@ def _shift(frames: np.ndarray, dy: int, dx: int):
     return out, mask
 
 
-def motion_udf(side: int, radius: int):
+def motion_udf(radius: int):
     """UDF: best integer displacement ``(dy, dx)`` from ``prev`` to ``last`` by block matching.
 
     Each candidate is scored by the mean squared difference over pixels whose
@@ -93,34 +103,30 @@ def motion_udf(side: int, radius: int):
     schema = T.StructType([T.StructField("dy", T.IntegerType()), T.StructField("dx", T.IntegerType())])
 
     @F.pandas_udf(schema)
-    def motion(prev: pd.Series, last: pd.Series) -> pd.DataFrame:
-        p = _stack(prev, side * side).reshape(-1, side, side)
-        q = _stack(last, side * side).reshape(-1, side, side)
-        errs = []
-        for dy, dx in shifts:
-            moved, mask = _shift(p, dy, dx)
-            d = (moved - q)[:, mask]
-            errs.append((d * d).mean(axis=1) if mask.any() else np.full(len(p), np.inf))
-        best = np.argmin(np.stack(errs, axis=1), axis=1) if len(p) else np.zeros(0, dtype=int)
-        return pd.DataFrame({"dy": [shifts[b][0] for b in best], "dx": [shifts[b][1] for b in best]},
-                            dtype="int32")
+    def motion(prev: pd.Series, last: pd.Series, h: pd.Series, w: pd.Series) -> pd.DataFrame:
+        best = np.zeros((len(prev), 2), dtype=np.int32)
+        for at, rows, columns in _by_shape(h, w):
+            p = _stack(prev.iloc[at], rows * columns).reshape(-1, rows, columns)
+            q = _stack(last.iloc[at], rows * columns).reshape(-1, rows, columns)
+            errs = np.full((len(at), len(shifts)), np.inf)
+            for k, (dy, dx) in enumerate(shifts):
+                if abs(dy) < rows and abs(dx) < columns:
+                    moved, mask = _shift(p, dy, dx)
+                    errs[:, k] = ((moved - q)[:, mask] ** 2).mean(axis=1)
+            best[at] = np.array(shifts)[errs.argmin(axis=1)]
+        return pd.DataFrame({"dy": best[:, 0], "dx": best[:, 1]})
     return motion
 
 
-def advect_udf(side: int, n_out: int):
+def advect_udf(n_out: int):
     """UDF: the last frame moved ``lead * (dy, dx)`` for each lead, by backward lookup with
     edge clamping; returns ``n_out`` frames flattened in lead order."""
     @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def advect(last: pd.Series, dy: pd.Series, dx: pd.Series) -> pd.Series:
-        q = _stack(last, side * side, np.float32).reshape(-1, side, side)
-        yy, xx = np.meshgrid(np.arange(side), np.arange(side), indexing="ij")
-        out = []
-        for frame, a, b in zip(q, dy.to_numpy(), dx.to_numpy()):
-            leads = []
-            for k in range(1, n_out + 1):
-                sy = np.clip(yy - k * a, 0, side - 1)
-                sx = np.clip(xx - k * b, 0, side - 1)
-                leads.append(frame[sy, sx])
-            out.append(np.stack(leads).ravel())
+    def advect(last: pd.Series, h: pd.Series, w: pd.Series, dy: pd.Series, dx: pd.Series) -> pd.Series:
+        leads, out = np.arange(1, n_out + 1)[:, None], []
+        for frame, rows, columns, a, b in zip(last, h, w, dy, dx):
+            sy = np.clip(np.arange(rows) - leads * a, 0, rows - 1)
+            sx = np.clip(np.arange(columns) - leads * b, 0, columns - 1)
+            out.append(np.asarray(frame, np.float32).reshape(rows, columns)[sy[:, :, None], sx[:, None, :]].ravel())
         return pd.Series(out)
     return advect

@@ -106,19 +106,13 @@ def flash_summary(grid: DataFrame) -> DataFrame:
     )
 
 
-def active_cells_approx(points: DataFrame, rsd: float = 0.01, exact_below: int = 1000,
-                        w: int = LIGHTNING_GRID, h: int = LIGHTNING_GRID, n_frames: int = FRAME_COUNT) -> DataFrame:
-    """Approximate distinct active ``(t, y, x)`` cells per event, exact for small events.
+def active_cells(points: DataFrame, w: int = LIGHTNING_GRID, h: int = LIGHTNING_GRID, n_frames: int = FRAME_COUNT) -> DataFrame:
+    """Number of distinct active ``(t, y, x)`` cells per event.
 
-    A HyperLogLog++ sketch per event (merged map-side, so a very large event costs
-    no more than its sketch) gives the estimate; events whose estimate is below
-    ``exact_below`` are counted exactly, which keeps small counts exact.
+    Cells are made distinct before they are counted, so a very large event is spread
+    over many tasks and its count costs no more than its cells.
     """
     pts = clip_points(points.where(F.col("t_sec").isNotNull()), w, h).select(
         "id", (flash_frame("t_sec", n_frames) * (w * h) + F.floor("y").cast("int") * w
                + F.floor("x").cast("int")).alias("cell"))
-    approx = pts.groupBy("id").agg(F.approx_count_distinct("cell", rsd).alias("approx"))
-    small = approx.where(F.col("approx") < exact_below).select("id")
-    exact = pts.join(small, "id", "left_semi").groupBy("id").agg(F.count_distinct("cell").alias("exact"))
-    return approx.join(exact, "id", "left").select(
-        "id", F.coalesce("exact", "approx").cast("long").alias("approx_cells"))
+    return pts.distinct().groupBy("id").agg(F.count("cell").alias("approx_cells"))

@@ -71,19 +71,18 @@ def extrapolate(last: DataFrame, motion: DataFrame, key: Sequence[str], n_out: i
         *key, F.col("lead").cast("int"), "dy", "dx", frame(F.col("lead")).alias("pixels"))
 
 
-def estimate_motion_fixed(pairs: DataFrame, key: Sequence[str], side: int, radius: int = 2) -> DataFrame:
-    """:func:`estimate_motion` for square frames of a known side, with a vectorised kernel."""
-    m = motion_udf(side, radius)(F.col("prev_px"), F.col("last_px"))
+def estimate_motion_batched(pairs: DataFrame, key: Sequence[str], radius: int = 2) -> DataFrame:
+    """:func:`estimate_motion` with a vectorised kernel."""
+    m = motion_udf(radius)("prev_px", "last_px", "h", "w")
     return pairs.select(*key, m.alias("_m")).select(*key, "_m.dy", "_m.dx")
 
 
-def extrapolate_fixed(last: DataFrame, motion: DataFrame, key: Sequence[str], side: int,
-                      n_out: int = N_OUT) -> DataFrame:
-    """:func:`extrapolate` for square frames of a known side, with a vectorised kernel."""
+def extrapolate_batched(last: DataFrame, motion: DataFrame, key: Sequence[str], n_out: int = N_OUT) -> DataFrame:
+    """:func:`extrapolate` with a vectorised kernel."""
     j = last.join(motion, list(key))
-    hw = side * side
-    flat = advect_udf(side, n_out)(F.col("last_px"), F.col("dy"), F.col("dx"))
-    frames = F.transform(F.sequence(F.lit(0), F.lit(n_out - 1)), lambda i: F.slice("_f", i * hw + 1, hw))
-    return j.select(*key, "dy", "dx", flat.alias("_f")).select(
+    flat = advect_udf(n_out)("last_px", "h", "w", "dy", "dx")
+    size = F.col("h") * F.col("w")
+    frames = F.transform(F.sequence(F.lit(0), F.lit(n_out - 1)), lambda i: F.slice("_f", i * size + 1, size))
+    return j.select(*key, "dy", "dx", "h", "w", flat.alias("_f")).select(
         *key, "dy", "dx", F.posexplode(frames).alias("_i", "pixels")).select(
         *key, (F.col("_i") + 1).cast("int").alias("lead"), "dy", "dx", "pixels")

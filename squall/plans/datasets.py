@@ -45,12 +45,16 @@ def _resolved(selection: DataFrame, frames: DataFrame, extra: tuple[str, ...] =
     return f.join(selection.select("id", "file_name", "file_index", "split", *extra), ["file_name", "file_index"])
 
 
+def sized_windows(spark: SparkSession, root: str, starts=NOWCAST_STARTS) -> DataFrame:
+    """Windows of complete radar sequences, with the height and width of their frames."""
+    sel = nowcast_selection(read_table(spark, root, "event_catalog"))
+    radar = read_table(spark, root, "raster_frames").where(F.col("channel") == "vil")
+    return cut_windows(fr.complete_frames(_resolved(sel, radar), "id", FRAME_COUNT), list(starts), FRAME_COUNT, N_IN, N_OUT)
+
+
 def nowcast_windows(spark: SparkSession, root: str, starts=NOWCAST_STARTS) -> DataFrame:
     """``(split, id, start, role, step, t, pixels)`` windows of complete radar sequences."""
-    sel = nowcast_selection(read_table(spark, root, "event_catalog"))
-    frames = fr.complete_frames(_resolved(sel, read_table(spark, root, "raster_frames")), "id", FRAME_COUNT)
-    windows = cut_windows(frames, list(starts), FRAME_COUNT, N_IN, N_OUT)
-    return windows.select("split", "id", "start", "role", "step", F.col("t").cast("int"),
+    return sized_windows(spark, root, starts).select("split", "id", "start", "role", "step", F.col("t").cast("int"),
                           F.col("pixels").cast("array<float>").alias("pixels"))
 
 
@@ -117,8 +121,8 @@ def _train_windows(spark, root):
     return nowcast_windows(spark, root).where(F.col("split") == "train")
 
 
-def split_tail(spark: SparkSession, root: str, pct: float = 0.2, end: int | None = 1024) -> DataFrame:
-    """The last share of the ordered training windows is validation, after capping at ``end``."""
+def split_tail(spark: SparkSession, root: str, pct: float = 0.2, end: int | None = None) -> DataFrame:
+    """The last share of the ordered training windows is validation; ``end`` reads only so many of them."""
     keys = _train_windows(spark, root).select("id", "start").distinct()
     return sm.split_tail(keys, ["id", "start"], pct, end).select("id", "start", "ordinal", "subset")
 
@@ -168,7 +172,8 @@ def synrad_selection(catalog: DataFrame, channels=SYNRAD_CHANNELS) -> DataFrame:
 def _synrad_rasters(spark, root) -> DataFrame:
     """``(split, id, t, ir069, ir107, vil)`` where all three raster frames exist."""
     sel = synrad_selection(read_table(spark, root, "event_catalog")).where(F.col("img_type") != "lght")
-    frames = fr.usable_frames(read_table(spark, root, "raster_frames"))
+    stored = read_table(spark, root, "raster_frames").where(F.col("channel").isin(list(SYNRAD_RASTERS)))
+    frames = fr.usable_frames(stored.join(sel.select("file_name", "file_index").distinct(), ["file_name", "file_index"], "left_semi"))
     j = _resolved(sel, frames, ("img_type",))
     wide = j.groupBy("split", "id", "t").agg(
         *[F.first(F.when(F.col("img_type") == c, F.col("pixels")), ignorenulls=True).alias(c) for c in SYNRAD_RASTERS])
@@ -185,7 +190,7 @@ def synrad_keys(spark: SparkSession, root: str) -> DataFrame:
 def synrad_samples(spark: SparkSession, root: str) -> DataFrame:
     """Per-frame samples: raw infrared and radar frames with the gridded lightning counts."""
     rasters = _synrad_rasters(spark, root)
-    ids = rasters.select("id").distinct()
+    ids = synrad_selection(read_table(spark, root, "event_catalog")).select("id").distinct()
     pts = read_table(spark, root, "flash_points").join(ids, "id", "left_semi")
     counts = fl.grid_points(pts, early="drop")
     dense = fl.densify(counts, ids)
@@ -232,7 +237,7 @@ def stack_channels(spark: SparkSession, root: str, size: int = 16) -> DataFrame:
     s = synrad_samples(spark, root)
     grid = {r.channel: int(r.grid_size) for r in read_table(spark, root, "sensor_channels").collect()}
     ir, lg = grid["ir069"], grid["lght"]
-    resized = s.select("id", "t", *[resize_udf(n, size)(c).alias(c)
+    resized = s.select("id", "t", *[resize_udf(size)(c, F.lit(n), F.lit(n)).alias(c)
                                     for c, n in (("ir069", ir), ("ir107", ir), ("lght", lg))])
     normed = resized.select("id", "t", *[zscore_pixels(c, c).alias(c) for c in ("ir069", "ir107", "lght")])
     stacked = normed.select("id", "t", F.arrays_zip(F.col("ir069").alias("a"), F.col("ir107").alias("b"),

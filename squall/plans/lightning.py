@@ -78,7 +78,7 @@ FROM pf GROUP BY id
 
 def active_cells_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct active cells per event: a cheap storm-size measure."""
-    return fl.active_cells_approx(_points(spark, root))
+    return fl.active_cells(_points(spark, root))
 
 
 ACTIVE_CELLS_EXACT_SQL = f"""

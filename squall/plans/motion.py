@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.operators.motion import estimate_motion, estimate_motion_fixed, extrapolate, extrapolate_fixed
-from squall.plans.datasets import nowcast_windows
+from squall.operators.motion import estimate_motion_batched, extrapolate_batched
+from squall.plans.datasets import sized_windows
 from squall.schemas import N_IN, N_OUT
-from squall.sources.tables import read_table
+from squall.session import checkpoint_root
 
 KEY = ["id", "start"]
 
@@ -18,10 +18,10 @@ def window_tail(windows: DataFrame, n_in: int = N_IN) -> DataFrame:
     tail = windows.where((F.col("role") == "IN") & (F.col("step") >= n_in - 2))
     g = tail.groupBy(*KEY).agg(
         F.first(F.when(F.col("step") == n_in - 2, F.col("pixels")), ignorenulls=True).alias("prev_px"),
-        F.first(F.when(F.col("step") == n_in - 1, F.col("pixels")), ignorenulls=True).alias("last_px"))
-    side = F.sqrt(F.size("last_px")).cast("int")
+        F.first(F.when(F.col("step") == n_in - 1, F.col("pixels")), ignorenulls=True).alias("last_px"),
+        F.first("h").alias("h"), F.first("w").alias("w"))
     return g.where(F.col("prev_px").isNotNull() & F.col("last_px").isNotNull()) \
-        .select(*KEY, side.alias("h"), side.alias("w"), "prev_px", "last_px")
+        .select(*KEY, "h", "w", "prev_px", "last_px")
 
 
 def advection_forecast(spark: SparkSession, root: str, radius: int = 2, n_out: int = N_OUT) -> DataFrame:
@@ -30,10 +30,6 @@ def advection_forecast(spark: SparkSession, root: str, radius: int = 2, n_out: i
     Returns ``(id, start, lead, dy, dx, pixels)``: the displacement per frame step
     (rows, columns) and the forecast frame for leads ``1 .. n_out``.
     """
-    tail = window_tail(nowcast_windows(spark, root)).checkpoint(eager=True)
-    side = {r.channel: int(r.grid_size) for r in read_table(spark, root, "sensor_channels").collect()}["vil"]
-    fixed = tail.where((F.col("h") == side) & (F.col("w") == side))
-    other = tail.where((F.col("h") != side) | (F.col("w") != side))
-    out = extrapolate_fixed(fixed, estimate_motion_fixed(fixed, KEY, side, radius), KEY, side, n_out)
-    rest = extrapolate(other, estimate_motion(other, KEY, radius), KEY, n_out)
-    return out.unionByName(rest)
+    checkpoint_root(spark)
+    tail = window_tail(sized_windows(spark, root)).checkpoint(eager=True)
+    return extrapolate_batched(tail, estimate_motion_batched(tail, KEY, radius), KEY, n_out)

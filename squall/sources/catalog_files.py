@@ -20,9 +20,19 @@ _TEXT_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
     "emptyValue": '""',
+    "lineSep": "\n",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]",
 }
 
+# What a quoted empty field reads as until it becomes an empty string again: the
+# reader would take the empty string itself for NULL.
+_EMPTY = "\ue000empty\ue000"
+
+
+def _with_empty_strings(df: DataFrame) -> DataFrame:
+    return df.select(*[F.when(F.col(f.name) == _EMPTY, "").otherwise(F.col(f.name)).alias(f.name)
+                       if isinstance(f.dataType, T.StringType) else F.col(f.name) for f in df.schema])
+
 
 def list_files(spark: SparkSession, root: str, suffix: str = ".h5", prefix: str = "") -> DataFrame:
     """Manifest of stored files under ``root`` whose relative path ends with ``suffix``
@@ -60,7 +70,8 @@ def select_payload_files(listing: DataFrame, suffix: str = ".h5", prefix: str =
 
 def read_catalog(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """The 21-column catalog CSV under its explicit schema."""
-    return spark.read.schema(CATALOG).options(**_TEXT_OPTIONS).option("header", str(header).lower()).csv(path)
+    return _with_empty_strings(spark.read.schema(CATALOG).options(**_TEXT_OPTIONS).option("emptyValue", _EMPTY)
+                               .option("multiLine", "true").option("header", str(header).lower()).csv(path))
 
 
 def write_catalog(df: DataFrame, path: str, header: bool = False, mode: str = "overwrite") -> None:
@@ -90,8 +101,9 @@ def write_delimited(df: DataFrame, path: str, sep: str = "^", mode: str = "overw
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: str = "^",
                    mode: str = "FAILFAST") -> DataFrame:
     """Read delimited shards under ``schema``; FAILFAST stops at the first malformed line."""
-    return (spark.read.schema(schema).options(**_TEXT_OPTIONS).option("sep", sep)
-            .option("header", "false").option("multiLine", "true").option("mode", mode).csv(path))
+    return _with_empty_strings(
+        spark.read.schema(schema).options(**_TEXT_OPTIONS).option("emptyValue", _EMPTY).option("sep", sep)
+        .option("header", "false").option("multiLine", "true").option("mode", mode).csv(path))
 
 
 def load_table(spark: SparkSession, shards: str, schema: T.StructType, table_path: str,

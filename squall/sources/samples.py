@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _fs(spark: SparkSession, path: str):
@@ -26,6 +27,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def _touch(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     fs.create(p, True).close()
@@ -45,7 +51,9 @@ def append_chunks(df: DataFrame, path: str, key: Sequence[str], n_chunks: int =
     if not path_exists(spark, f"{staging}/_SUCCESS"):
         (df.withColumn("chunk", F.pmod(F.xxhash64(*key), F.lit(n_chunks)).cast("int"))
          .write.mode("overwrite").partitionBy("chunk").parquet(staging))
-    staged = spark.read.parquet(staging)
+    schema = T.StructType([f for f in df.schema if f.name not in partition_by] + [T.StructField("chunk", T.IntegerType())]
+                          + [df.schema[c] for c in partition_by])
+    staged = spark.read.schema(T.StructType([*df.schema, T.StructField("chunk", T.IntegerType())])).parquet(staging)
     for c in range(n_chunks):
         marker = f"{path}/_chunks/{c}.done"
         if path_exists(spark, marker):
@@ -54,13 +62,13 @@ def append_chunks(df: DataFrame, path: str, key: Sequence[str], n_chunks: int =
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy("chunk", *partition_by).parquet(path))
         _touch(spark, marker)
-    return spark.read.parquet(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_samples(df: DataFrame, path: str, partition_by: Sequence[str] = ("role",)) -> DataFrame:
     """Materialise samples partitioned by ``partition_by`` in one atomic job."""
     df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def stage_result(df: DataFrame, path: str, run_id: str) -> DataFrame:
@@ -71,4 +79,5 @@ def stage_result(df: DataFrame, path: str, run_id: str) -> DataFrame:
     """
     (df.withColumn("run_id", F.lit(run_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path))
-    return df.sparkSession.read.parquet(path)
+    columns = [f for f in df.schema if f.name != "run_id"]
+    return df.sparkSession.read.schema(T.StructType([*columns, T.StructField("run_id", T.StringType())])).parquet(path)

@@ -13,25 +13,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from squall.operators import flashes as fl
 from squall.operators import frames as fr
 from squall.operators import verify as vf
 from squall.schemas import CATALOG, EVENT_THRESHOLD, FLASH_POINTS, MODEL_FORECASTS, TABLES
-from squall.session import work_path
-from squall.sources.samples import path_exists
-from squall.sources.tables import read_table
+from squall.session import checkpoint_root, work_path
+from squall.sources.samples import is_folder, path_exists
+from squall.sources.tables import read_table, table_path
 
 CATALOG_KEY = ["id", "img_type", "file_name", "file_index"]
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
-    """A file stream over table ``name`` in folder ``root``, a few files per micro-batch."""
-    return (spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", max_files)
-            .option("pathGlobFilter", f"{name}.parquet").parquet(root))
+    """A file stream over table ``name`` in folder ``root``, a few files per micro-batch.
+
+    The table may be one file or a folder of part files.
+    """
+    stream = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", max_files)
+    if is_folder(spark, table_path(root, name)):
+        return stream.parquet(table_path(root, name))
+    return stream.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def _run(stream_df: DataFrame, handler, checkpoint: str) -> None:
+    checkpoint_root(stream_df.sparkSession)  # batches cut their lineage there
     q = (stream_df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
@@ -83,33 +90,34 @@ def catalog_upsert_stream(spark: SparkSession, root: str, target: str | None = N
 # ------------------------------------------------------------------ flash totals
 
 def flash_grid_stream(spark: SparkSession, root: str, target: str | None = None,
-                      checkpoint: str | None = None, max_files: int = 1, repeat_window: str = "6 hours") -> DataFrame:
-    """Per-event, per-frame flash totals kept current as flashes arrive, late ones included.
+                      checkpoint: str | None = None, max_files: int = 1) -> DataFrame:
+    """Per-event, per-frame flash totals kept current as flashes arrive, in any order.
 
-    Exact repeats are dropped by the stream's de-duplication with a watermark on the
-    arrival time (repeats share it, so the state only has to span ``repeat_window``);
-    the flash time itself is never watermarked, so a flash arriving hours late still
-    counts. Each batch writes its cell counts under its own epoch.
+    The flashes seen so far are stored by epoch and arrival day. Repeats share their
+    arrival time, so a batch is compared only with the days that it touches, however
+    long ago they were. A replayed batch ignores what it wrote before and replaces it.
     """
     target = target or work_path(spark, "flash_cells")
     checkpoint = checkpoint or work_path(spark, "flash_stream_ck")
-    src = stream_table(spark, root, "flash_points", max_files).withWatermark("received_utc", repeat_window) \
-        .dropDuplicates(FLASH_POINTS.fieldNames())
+    columns = FLASH_POINTS.fieldNames()
+    stored = T.StructType([*FLASH_POINTS, T.StructField("epoch", T.LongType()), T.StructField("day", T.DateType())])
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        pts = fl.clip_points(batch.where(F.col("t_sec").isNotNull()))
-        cells = pts.select("id", fl.flash_frame("t_sec").alias("t"), F.floor("y").cast("int").alias("y"),
-                           F.floor("x").cast("int").alias("x")).groupBy("id", "t", "y", "x").count() \
-            .withColumn("epoch", F.lit(epoch))
-        _overwrite_partitions(cells, target, ["epoch"])
+        fresh = batch.where(F.col("t_sec").isNotNull()).select(*columns, F.to_date("received_utc").alias("day")).dropDuplicates(columns)
+        if path_exists(spark, target):
+            days = [r.day for r in fresh.select("day").distinct().collect()]
+            seen = spark.read.schema(stored).parquet(target).where((F.col("epoch") < epoch) & F.col("day").isin(days))
+            fresh = fresh.join(seen.select(*columns), columns, "left_anti")
+        _overwrite_partitions(fresh.withColumn("epoch", F.lit(epoch).cast("long")), target, ["epoch", "day"])
 
-    _run(src, handle, checkpoint)
-    return flash_totals(spark, target)
+    _run(stream_table(spark, root, "flash_points", max_files), handle, checkpoint)
+    return flash_totals(spark.read.schema(stored).parquet(target))
 
 
-def flash_totals(spark: SparkSession, target: str) -> DataFrame:
-    """Totals over all epochs: ``(id, t, n_flashes, n_cells)``."""
-    cells = spark.read.parquet(target).groupBy("id", "t", "y", "x").agg(F.sum("count").alias("n"))
+def flash_totals(flashes: DataFrame) -> DataFrame:
+    """Totals of distinct flashes: ``(id, t, n_flashes, n_cells)``."""
+    cells = fl.clip_points(flashes).groupBy(
+        "id", fl.flash_frame("t_sec").alias("t"), F.floor("y").cast("int").alias("y"), F.floor("x").cast("int").alias("x")).agg(F.count("*").alias("n"))
     return cells.groupBy("id", "t").agg(F.sum("n").cast("long").alias("n_flashes"),
                                         F.count(F.lit(1)).alias("n_cells"))
 

@@ -5,11 +5,16 @@ from squall.plans import datasets as D
 
 from conftest import assert_same, data_dir, duck
 
+
+def capped_tail(spark, root):
+    return D.split_tail(spark, root, end=1024)
+
+
 CASES = [
     (D.nowcast_windows, D.NOWCAST_DATASET_SQL),
     (D.dataset_counts, D.DATASET_COUNTS_SQL),
     (D.persistence_forecast, D.PERSISTENCE_FORECAST_SQL),
-    (D.split_tail, D.SPLIT_TAIL_SQL),
+    (capped_tail, D.SPLIT_TAIL_SQL),
     (D.read_training_shard, D.READ_TRAINING_SHARD_SQL),
     (D.synrad_keys, D.SYNRAD_KEYS_SQL),
     (D.assign_batches, D.ASSIGN_BATCHES_SQL),

@@ -32,7 +32,7 @@ def test_advection_covers_every_window(spark, small):
 
 
 def test_vectorised_motion_matches_expression_version(spark):
-    from squall.operators.motion import estimate_motion_fixed, extrapolate_fixed
+    from squall.operators.motion import estimate_motion_batched, extrapolate_batched
     rng = np.random.default_rng(3)
     rows = []
     for i in range(6):
@@ -42,10 +42,10 @@ def test_vectorised_motion_matches_expression_version(spark):
     df = spark.createDataFrame(rows, "id string, start int, h int, w int, prev_px array<double>, last_px array<double>")
     key = ["id", "start"]
     a = {(r.id, r.dy, r.dx) for r in estimate_motion(df, key).collect()}
-    b = {(r.id, r.dy, r.dx) for r in estimate_motion_fixed(df, key, 16).collect()}
+    b = {(r.id, r.dy, r.dx) for r in estimate_motion_batched(df, key).collect()}
     assert a == b
     fa = {(r.id, r.lead): r.pixels for r in extrapolate(df, estimate_motion(df, key), key).collect()}
-    fb = {(r.id, r.lead): r.pixels for r in extrapolate_fixed(df, estimate_motion_fixed(df, key, 16), key, 16).collect()}
+    fb = {(r.id, r.lead): r.pixels for r in extrapolate_batched(df, estimate_motion_batched(df, key), key).collect()}
     assert fa.keys() == fb.keys()
     for k in fa:
         np.testing.assert_allclose(fa[k], fb[k])

@@ -1,8 +1,11 @@
 import pytest
+from pyspark.sql import functions as F
 
+from squall.functions.kernels import resize_udf
 from squall.plans import catalog as C
 from squall.schemas import ENRICHED
 from squall.sources import catalog_files as cf
+from squall.sources import samples
 
 
 def test_load_table_modes_and_failfast(spark, small, tmp_path):
@@ -42,3 +45,22 @@ def test_catalog_csv_round_trip(spark, small, tmp_path):
         cf.write_catalog(rows, out, header=header)
         back = cf.read_catalog(spark, out, header=header)
         assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
+
+
+def test_delimited_text_keeps_every_string(spark, tmp_path):
+    texts = ["a\r\nb", "a\rb", "\n", "", None, '"', '""', "\t", "^", " x ", "\\", "a\"^\nb"]
+    rows = [(i, t, t) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "i int, s string, u string")
+    cf.write_delimited(df, str(tmp_path / "d"))
+    assert sorted(map(tuple, cf.read_delimited(spark, str(tmp_path / "d"), df.schema).collect())) == rows
+
+
+def test_staged_runs_keep_their_id_as_text(spark, tmp_path):
+    out = samples.stage_result(spark.range(2), str(tmp_path / "s"), "001")
+    assert {r.run_id for r in out.collect()} == {"001"}
+    assert samples.append_chunks(spark.range(0).withColumn("k", F.lit("a")), str(tmp_path / "c"), ["id"], 2, ["k"]).count() == 0
+
+
+def test_frames_of_mixed_sizes_are_resized(spark):
+    frames = spark.createDataFrame([(8, 8, [3.0] * 64), (2, 4, [5.0] * 8)], "h int, w int, pixels array<double>")
+    assert [set(r[0]) for r in frames.select(resize_udf(16)("pixels", "h", "w")).collect()] == [{3.0}, {5.0}]

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 from squall.plans import lightning as L
 from squall.plans import models as M
 from squall.streaming import jobs as S
@@ -34,3 +36,13 @@ def test_forecast_stream_equals_batch_counts(spark, small, tmp_path):
     sql = f"""SELECT model, lead, hits, misses, false_alarms, correct_rejections, csi
               FROM ({M.CONTINGENCY_STATS_SQL})"""
     assert_same(out, sql, small)
+
+
+def test_flash_stream_over_part_files_in_any_order(spark, odd, tmp_path):
+    flashes = spark.read.parquet(f"{odd}/flash_points.parquet")
+    flashes.orderBy(F.desc("received_utc")).repartition(3).write.parquet(str(tmp_path / "in" / "flash_points.parquet"))
+    flashes.limit(50).write.mode("append").parquet(str(tmp_path / "in" / "flash_points.parquet"))
+    out = S.flash_grid_stream(spark, str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "ck"))
+    sql = f"""SELECT id, t, sum(n)::BIGINT AS n_flashes, count(*)::BIGINT AS n_cells
+              FROM ({L.GRID_FLASHES_SQL}) GROUP BY id, t"""
+    assert_same(out, sql, odd)
