@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squall.llm.arrow import batch_of, text_blocks
@@ -95,17 +95,18 @@ def fit_languages(texts: list[str], languages: list[str], centroids: int = 3, re
     return LanguageModel(names, idf, np.concatenate(centres), np.array(owner, int), np.array(reach))
 
 
-def learn_languages(docs: DataFrame, per_language: int = 1500, centroids: int = 3) -> LanguageModel:
-    """Fit on at most ``per_language`` documents of each language of ``docs (doc_id, text, lang)``.
+def learn_languages(docs: DataFrame, per_language: int = 1000, centroids: int = 3) -> LanguageModel:
+    """Fit on about ``per_language`` documents of each language of ``docs (doc_id, text, lang)``.
 
-    The sample is the same in every run. Rows without a language or an id are left out.
+    A hash of the id decides, so the sample is the same in every run and no language is
+    gathered in one task. Rows without a language or an id are left out.
     """
-    known = docs.select("doc_id", "lang").where("doc_id IS NOT NULL AND lang IS NOT NULL")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= per_language).select("doc_id").distinct()
-    rows = docs.select("doc_id", "text", "lang").where("lang IS NOT NULL").join(F.broadcast(chosen), "doc_id").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.lang, r.text or ""))
-    return fit_languages([r.text or "" for r in rows], [r.lang for r in rows], centroids)
+    known = docs.select("doc_id", "text", "lang").where("doc_id IS NOT NULL AND lang IS NOT NULL")
+    # One row per language.
+    shares = F.broadcast(known.groupBy("lang").agg((F.lit(per_language) / F.count("*")).alias("share")))
+    chosen = known.join(shares, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    rows = sorted((r.doc_id, r.lang, r.text or "") for r in chosen.collect())
+    return fit_languages([text for _, _, text in rows], [lang for _, lang, _ in rows], centroids)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
