@@ -107,8 +107,10 @@ def fit_line_model(texts: list[str], labels: list[int], rounds: int = 200, rate:
 
     Gradient steps on the likelihood, every text counted alike, with a quadratic penalty.
     """
-    features, _, borders = line_features(texts)
-    lengths = np.diff(borders)
+    parts = [line_features(texts[i:i + 256]) for i in range(0, len(texts), 256)]
+    features = np.concatenate([p[0] for p in parts])
+    lengths = np.concatenate([np.diff(p[2]) for p in parts])
+    borders = np.concatenate([[0], np.cumsum(lengths)])
     truth = np.repeat(np.asarray(labels, float), lengths)
     share = np.repeat(1 / lengths, lengths) / max(len(texts), 1)
     observed = np.zeros((2, 2))
