@@ -3,8 +3,7 @@
 A flash at ``t_sec`` seconds from the event time falls in frame
 ``floor((t_sec + 7200) / 300)``; cell ``(floor(y), floor(x))``. Counting is a
 grouped aggregate on ``(id, t, y, x)``; one event can hold a large share of all
-flashes, but its flashes spread over its cells and Spark pre-aggregates them
-map-side, so no task receives an event whole.
+flashes, but repeats are removed and cells counted by keys that spread it over tasks.
 """
 
 from __future__ import annotations
