@@ -51,40 +51,38 @@ def _overwrite_partitions(df: DataFrame, path: str, by: Sequence[str]) -> None:
 
 # ------------------------------------------------------------------ catalog upsert
 
-def upsert_catalog_batch(batch: DataFrame, target: str, n_buckets: int = 64) -> None:
-    """Merge one batch into the keyed catalog table.
+def upsert_catalog_batch(batch: DataFrame, epoch: int, target: str) -> None:
+    """Store one batch, one row per key, in the partition of its epoch.
 
-    The table is partitioned by a hash bucket of the key; only the buckets the
-    batch touches are rewritten: their old rows minus the batch's keys, plus the
-    batch's rows (one per key).
+    Rows of earlier batches are never rewritten, so a stop at any moment loses none of
+    them, and a replayed batch replaces only itself.
     """
-    spark = batch.sparkSession
-    fresh = batch.dropDuplicates(CATALOG_KEY).withColumn(
-        "bucket", F.pmod(F.xxhash64(*CATALOG_KEY), F.lit(n_buckets)).cast("int"))
-    touched = [r.bucket for r in fresh.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    merged = fresh
-    if path_exists(spark, target):
-        old = spark.read.parquet(target).where(F.col("bucket").isin(touched))
-        kept = old.join(fresh.select(*CATALOG_KEY), CATALOG_KEY, "left_anti")
-        merged = kept.unionByName(fresh)
-    _overwrite_partitions(merged.checkpoint(eager=True), target, ["bucket"])
+    fresh = batch.dropDuplicates(CATALOG_KEY).withColumn("epoch", F.lit(epoch).cast("long"))
+    _overwrite_partitions(fresh, target, ["epoch"])
+
+
+def current_catalog(spark: SparkSession, target: str) -> DataFrame:
+    """The catalog stored at ``target``: of each key the row of the latest batch. Null key parts count as equal."""
+    if not path_exists(spark, target):
+        return spark.createDataFrame([], CATALOG)
+    stored = spark.read.schema(T.StructType([*CATALOG.fields, T.StructField("epoch", T.LongType())])).parquet(target)
+    latest = stored.groupBy(*CATALOG_KEY).agg(F.max_by(F.struct(*CATALOG.fieldNames()), "epoch").alias("row"))
+    return latest.select("row.*")
 
 
 def catalog_upsert_stream(spark: SparkSession, root: str, target: str | None = None,
-                          checkpoint: str | None = None, max_files: int = 1, n_buckets: int = 64) -> DataFrame:
+                          checkpoint: str | None = None, max_files: int = 1) -> DataFrame:
     """Merge catalog deliveries, arriving as a stream, into a table keyed by
     ``(id, img_type, file_name, file_index)``; a newer row replaces a known key.
 
-    ``n_buckets`` bounds how much of the table one batch rewrites; keep it fixed for
-    the life of a target table.
+    ``target`` and ``checkpoint`` belong together, since batches are numbered by the
+    checkpoint; by default it lies beside the target. Read the table with
+    ``current_catalog``.
     """
     target = target or work_path(spark, "catalog_table")
-    checkpoint = checkpoint or work_path(spark, "catalog_stream_ck")
     _run(stream_table(spark, root, "event_catalog", max_files),
-         lambda df, _epoch: upsert_catalog_batch(df, target, n_buckets), checkpoint)
-    return spark.read.parquet(target).select(*CATALOG.fieldNames())
+         lambda df, epoch: upsert_catalog_batch(df, epoch, target), checkpoint or f"{target.rstrip('/')}-progress")
+    return current_catalog(spark, target)
 
 
 # ------------------------------------------------------------------ flash totals

@@ -22,6 +22,23 @@ def test_catalog_upsert_restart_keeps_table(spark, small, tmp_path):
     assert first == again
 
 
+def test_catalog_upsert_over_deliveries_and_replays(spark, small, tmp_path):
+    catalog = spark.read.parquet(f"{small}/event_catalog.parquet").dropDuplicates(S.CATALOG_KEY)
+    folder, target = str(tmp_path / "in" / "event_catalog.parquet"), str(tmp_path / "t")
+    catalog.repartition(3).write.parquet(folder)
+    assert S.catalog_upsert_stream(spark, str(tmp_path / "in"), target).exceptAll(catalog).isEmpty()
+
+    newer = catalog.where("img_type = 'vil'").withColumn("data_max", F.lit(-1.0))
+    newer.coalesce(1).write.mode("append").parquet(folder)
+    expected = catalog.where("img_type <> 'vil'").unionByName(newer)
+    out = S.catalog_upsert_stream(spark, str(tmp_path / "in"), target)
+    assert out.exceptAll(expected).isEmpty() and out.count() == expected.count()
+
+    S.upsert_catalog_batch(newer, 3, target)
+    again = S.current_catalog(spark, target)
+    assert again.exceptAll(expected).isEmpty() and again.count() == expected.count()
+
+
 def test_flash_stream_equals_batch_grid(spark, odd, tmp_path):
     out = S.flash_grid_stream(spark, odd, str(tmp_path / "t"), str(tmp_path / "ck"))
     sql = f"""SELECT id, t, sum(n)::BIGINT AS n_flashes, count(*)::BIGINT AS n_cells
