@@ -58,8 +58,8 @@ def in_blocks(rows: DataFrame, keys: list[str], member: str, block: int) -> Data
 
 
 def gathered(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of each task side by side."""
-    return rows.repartition(*keys, "row_block", "column_block").sortWithinPartitions(*keys, "row_block", "column_block")
+    """The rows of each task side by side, least text first, so that links lead to the least text of a group."""
+    return rows.repartition(*keys, "row_block", "column_block").sortWithinPartitions(*keys, "row_block", "column_block", "text_id")
 
 
 def whole_groups(batches, n_keys: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
