@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,3 +131,70 @@ def advect_udf(n_out: int):
             out.append(np.asarray(frame, np.float32).reshape(rows, columns)[sy[:, :, None], sx[:, None, :]].ravel())
         return pd.Series(out)
     return advect
+
+
+def structural_similarity(a: np.ndarray, b: np.ndarray, data_range: float, win: int) -> float:
+    """Mean structural similarity of two frames over all full ``win x win`` windows."""
+    def window_sums(v: np.ndarray) -> np.ndarray:
+        rows = sum(v[i:len(v) - win + 1 + i] for i in range(win))
+        return sum(rows[:, i:rows.shape[1] - win + 1 + i] for i in range(win))
+
+    n, c1, c2 = win * win, (0.01 * data_range) ** 2, (0.03 * data_range) ** 2
+    sa, sb = window_sums(a), window_sums(b)
+    ma, mb = sa / n, sb / n
+    va, vb, cov = ((window_sums(x * y) - s * m) / (n - 1) for x, y, s, m in ((a, a, sa, ma), (b, b, sb, mb), (a, b, sa, mb)))
+    return float((((2 * ma * mb + c1) * (2 * cov + c2)) / ((ma * ma + mb * mb + c1) * (va + vb + c2))).mean())
+
+
+def dssim_udf(data_range: float, win: int):
+    """UDF: structural dissimilarity of two row-major ``h x w`` frames, NULL where it is undefined."""
+    @F.pandas_udf(T.DoubleType())
+    def dssim(truth: pd.Series, pred: pd.Series, h: pd.Series, w: pd.Series) -> pd.Series:
+        out = []
+        for a, b, rows, columns in zip(truth, pred, h, w, strict=True):
+            if a is None or b is None or min(rows, columns) < win or not len(a) == len(b) == rows * columns:
+                out.append(None)
+                continue
+            a, b = (np.asarray(v, np.float64).reshape(int(rows), int(columns)) for v in (a, b))
+            out.append(None if np.isnan(a).any() or np.isnan(b).any() else (1 - structural_similarity(a, b, data_range, win)) / 2)
+        return pd.Series(out, dtype="Float64")
+    return dssim
+
+
+def flagged(pixels: pa.Array, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Which pixels hold a number, and which of them reach the threshold."""
+    values = pixels.cast("float64").to_numpy(zero_copy_only=False)  # nulls become NaN
+    return ~np.isnan(values), values >= threshold
+
+
+def overlap(truth: tuple[np.ndarray, np.ndarray], pred: tuple[np.ndarray, np.ndarray]) -> list[int]:
+    """Pixel pairs, hits, misses, false alarms and correct rejections of two flagged frames."""
+    n = min(len(truth[0]), len(pred[0]))
+    (known_t, event_t), (known_p, event_p) = ([v[:n] for v in side] for side in (truth, pred))
+    valid, hits, observed, forecast = (int(np.count_nonzero(a & b)) for a, b in (
+        (known_t, known_p), (event_t, event_p), (event_t, known_p), (known_t, event_p)))
+    return [max(len(truth[0]), len(pred[0])), hits, observed - hits, forecast - hits, valid - observed - forecast + hits]
+
+
+def partial_products(batches, keys: list[str]):
+    """Sums over the rows of a batch of ``f_c * f_d``, and how many rows have both, per key and pair of channels.
+
+    Batches hold ``keys`` and then the list column ``feats``; one batch is returned per
+    key, with the sums as a flat list of ``channels * channels``.
+    """
+    for batch in batches:
+        feats = batch.column(len(keys))
+        sizes = feats.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        starts, values = np.cumsum(sizes) - sizes, feats.flatten()
+        known = values.is_valid().to_numpy(zero_copy_only=False)
+        numbers = values.cast("float64").fill_null(0.0).to_numpy(zero_copy_only=False)
+        names = batch.select(keys).to_pandas().assign(_size=sizes)
+        codes = names.groupby([*keys, "_size"], dropna=False, sort=False).ngroup().to_numpy()
+        order = np.argsort(codes, kind="stable")
+        for rows in np.split(order, np.flatnonzero(np.diff(codes[order])) + 1):
+            if len(rows) and (size := int(sizes[rows[0]])):
+                at = starts[rows][:, None] + np.arange(size)
+                f, has = numbers[at], known[at].astype(np.float64)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.select(keys).slice(rows[0], 1).columns, pa.array([size], pa.int32()),
+                     pa.array([(f.T @ f).ravel()]), pa.array([(has.T @ has).ravel()])], [*keys, "channels", "total", "n"])

@@ -1,8 +1,8 @@
 """Feature-space distances and agreement with human judgements.
 
 Feature maps are rows ``(frame key, source, layer, loc, feats)``: one feature
-vector per location. Gram matrices and distances are grouped aggregates over
-exploded channel products or per-location array expressions.
+vector per location. Gram matrices add up matrix products of whole batches; distances are
+grouped aggregates over per-location array expressions.
 """
 
 from __future__ import annotations
@@ -11,7 +11,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from squall.functions.kernels import partial_products
 from squall.operators.ordering import scan
 
 FRAME = ["id", "start", "lead"]
@@ -24,12 +26,20 @@ def dedupe_features(fm: DataFrame) -> DataFrame:
 
 
 def gram_matrix(fm: DataFrame) -> DataFrame:
-    """``G[c, d]`` = mean over locations of ``f_c * f_d`` per frame, source and layer."""
-    a = fm.select(*FRAME, "source", "layer", "loc", F.posexplode("feats").alias("c", "fc"), "feats")
-    b = a.select(*FRAME, "source", "layer", "loc", "c", "fc", F.posexplode("feats").alias("d", "fd"))
-    return b.groupBy(*FRAME, "source", "layer", "c", "d").agg(
-        F.avg(F.col("fc").cast("double") * F.col("fd").cast("double")).alias("g")) \
-        .select(*FRAME, "source", "layer", F.col("c").cast("int"), F.col("d").cast("int"), "g")
+    """``G[c, d]`` = mean over locations of ``f_c * f_d`` per frame, source and layer.
+
+    The locations of a frame that lie in one Arrow batch are summed by one matrix
+    product; Spark adds up the parts, so a frame may be spread over any number of tasks.
+    """
+    keys = [*FRAME, "source", "layer"]
+    rows = fm.select(*keys, "feats")
+    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("channels", T.IntegerType()),
+                           T.StructField("total", T.ArrayType(T.DoubleType())), T.StructField("n", T.ArrayType(T.DoubleType()))])
+    parts = rows.mapInArrow(lambda batches: partial_products(batches, keys), schema)
+    cells = parts.select(*keys, "channels", F.posexplode(F.arrays_zip("total", "n")).alias("k", "_z"))
+    return cells.groupBy(*keys, F.floor(F.col("k") / F.col("channels")).cast("int").alias("c"),
+                         (F.col("k") % F.col("channels")).alias("d")).agg(
+        F.try_divide(F.sum("_z.total"), F.sum("_z.n")).alias("g"))
 
 
 def _sq_diff_sum(a: str, b: str) -> Column:
@@ -81,7 +91,7 @@ def perceptual_distance(fm: DataFrame, weights: DataFrame | None = None, truth:
     if weights is None:
         per_loc = F.aggregate(F.zip_with("nm", "nt", lambda a, b: (a - b) ** 2), F.lit(0.0), lambda acc, v: acc + v)
     else:
-        p = p.join(F.broadcast(weights.select("layer", F.col("w").alias("_w"))), "layer")
+        p = p.join(weights.select("layer", F.col("w").alias("_w")), "layer")
         per_loc = F.aggregate(
             F.zip_with(F.zip_with("nm", "nt", lambda a, b: (a - b) ** 2), "_w", lambda d, w: d * w),
             F.lit(0.0), lambda acc, v: acc + v)

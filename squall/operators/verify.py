@@ -9,10 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squall.schemas import EPS, EVENT_THRESHOLD, N_IN, RADAR_EDGES
+from squall.functions.kernels import dssim_udf, flagged, overlap
+from squall.schemas import EPS, EVENT_THRESHOLD, FRAME_COUNT, N_IN, N_OUT, RADAR_EDGES
 
 FORECAST_KEY = ["model", "id", "start", "lead"]
 
@@ -299,52 +302,33 @@ def pixel_errors(pairs: DataFrame, by: Sequence[str] = ("model", "lead"), peak:
 def dssim(frame_pairs: DataFrame, key: Sequence[str], data_range: float = 255.0, win: int = 7) -> DataFrame:
     """Structural dissimilarity ``(1 - SSIM) / 2`` per frame pair.
 
-    ``frame_pairs`` holds ``key``, ``h``, ``w``, ``truth_px`` and ``pred_px``. Pixels
-    are exploded and the 7x7 window sums are two running sums over the same
-    partition (one frame): first along each row, ordered by ``y*w + x``, then along
-    each column of those row sums, ordered by ``x*h + y``. Both windows share the
-    partitioning by frame, so there is one shuffle. Means use 49 pixels, variances
-    and covariance divide by 48. A frame with any NaN gives NULL.
+    ``frame_pairs`` holds ``key``, ``h``, ``w``, ``truth_px`` and ``pred_px``. Frames
+    stay whole, so nothing is shuffled. Means use the 49 pixels of a window, variances
+    and covariance divide by 48. A frame with any NaN or null, or smaller than the
+    window, gives NULL.
     """
-    n = float(win * win)
-    c1 = (0.01 * data_range) ** 2
-    c2 = (0.03 * data_range) ** 2
-    zipped = F.arrays_zip(F.col("truth_px").alias("a"), F.col("pred_px").alias("b"))
-    px = frame_pairs.select(
-        *key, "h", "w", F.posexplode_outer(zipped).alias("_k", "_z"),
-    ).where(F.col("_k").isNotNull()).select(
-        *key, "h", "w",
-        (F.col("_k") / F.col("w")).cast("int").alias("y"),
-        F.pmod(F.col("_k"), F.col("w")).alias("x"),
-        F.col("_z.a").cast("double").alias("a"),
-        F.col("_z.b").cast("double").alias("b"),
-    )
-    px = px.withColumn("_nan", F.when(is_missing("a") | is_missing("b"), 1).otherwise(0))
-    px = px.select(
-        "*",
-        F.when(F.col("_nan") == 1, 0.0).otherwise(F.col("a")).alias("a0"),
-        F.when(F.col("_nan") == 1, 0.0).otherwise(F.col("b")).alias("b0"),
-    )
-    moments = {"sa": F.col("a0"), "sb": F.col("b0"), "saa": F.col("a0") * F.col("a0"),
-               "sbb": F.col("b0") * F.col("b0"), "sab": F.col("a0") * F.col("b0")}
-    row_w = Window.partitionBy(*key).orderBy(F.col("y") * F.col("w") + F.col("x")).rowsBetween(0, win - 1)
-    px = px.select(*key, "h", "w", "x", "y", "_nan",
-                   *[F.sum(v).over(row_w).alias(name) for name, v in moments.items()])
-    col_w = Window.partitionBy(*key).orderBy(F.col("x") * F.col("h") + F.col("y")).rowsBetween(0, win - 1)
-    px = px.select(*key, "h", "w", "x", "y", "_nan",
-                   *[F.sum(name).over(col_w).alias(name) for name in moments])
-    full = (F.col("x") <= F.col("w") - win) & (F.col("y") <= F.col("h") - win)
-    ma, mb = F.col("sa") / n, F.col("sb") / n
-    va = (F.col("saa") - F.col("sa") * F.col("sa") / n) / (n - 1)
-    vb = (F.col("sbb") - F.col("sb") * F.col("sb") / n) / (n - 1)
-    cov = (F.col("sab") - F.col("sa") * F.col("sb") / n) / (n - 1)
-    ssim = ((2 * ma * mb + c1) * (2 * cov + c2)) / ((ma * ma + mb * mb + c1) * (va + vb + c2))
-    per_frame = px.groupBy(*key).agg(
-        F.max("_nan").alias("_any_nan"),
-        F.avg(F.when(full, ssim)).alias("ssim"),
-    )
-    return per_frame.select(
-        *key,
-        F.when(F.col("_any_nan") == 1, F.lit(None).cast("double"))
-        .otherwise((1.0 - F.col("ssim")) / 2.0).alias("dssim"),
-    )
+    return frame_pairs.select(*key, dssim_udf(data_range, win)("truth_px", "pred_px", "h", "w").alias("dssim"))
+
+
+def persistence_counts(sequences: DataFrame, threshold: float = EVENT_THRESHOLD, n_in: int = N_IN, n_out: int = N_OUT,
+                       n_frames: int = FRAME_COUNT) -> DataFrame:
+    """Contingency counts per lead when the last input frame of each window forecasts the next ``n_out``.
+
+    ``sequences`` holds the complete frames ``(id, t, pixels)`` of each event. Each frame
+    is thresholded once and the flags of one event are compared in one task; only
+    ``n_out`` rows per event are left to add up. ``n_pairs`` counts missing pixels too.
+    """
+    first, columns = n_in - 1, ["n_pairs", "hits", "misses", "false_alarms", "correct_rejections"]
+
+    def count(event: pa.Table) -> pa.Table:
+        event = event.combine_chunks()
+        frames = {t: flagged(pixels.values, threshold) for t, pixels in zip(event["t"].to_pylist(), event["pixels"], strict=True)}
+        out = np.zeros((n_out, len(columns)), np.int64)
+        for t in range(first, n_frames - n_out):
+            for lead in range(1, n_out + 1):
+                out[lead - 1] += overlap(frames[t + lead], frames[t])
+        return pa.table([pa.array(np.arange(1, n_out + 1)), *map(pa.array, out.T)], ["lead", *columns])
+
+    used = sequences.where(F.col("t").between(first, n_frames - 1)).select("id", "t", "pixels")
+    per_event = used.groupBy("id").applyInArrow(count, ", ".join(f"{c} long" for c in ["lead", *columns]))
+    return per_event.groupBy("lead").agg(*[F.sum(c).alias(c) for c in columns])

@@ -24,13 +24,18 @@ COUNTS = ["hits", "misses", "false_alarms", "correct_rejections"]
 SCORES = ["pod", "far", "csi", "bias"]
 
 
-def observed(spark: SparkSession, root: str) -> DataFrame:
-    """Usable radar frames of events whose radar comes from one payload."""
-    return fr.sequences(read_table(spark, root, "raster_frames"), "vil", n_frames=None)
+def observed(spark: SparkSession, root: str, wanted: DataFrame) -> DataFrame:
+    """Usable radar frames of the events in ``wanted`` whose radar comes from one payload.
+
+    Other events are left out before the frames are shuffled.
+    """
+    frames = read_table(spark, root, "raster_frames").join(wanted.select("id").distinct(), "id", "left_semi")
+    return fr.sequences(frames, "vil", n_frames=None)
 
 
 def stored_pairs(spark: SparkSession, root: str) -> DataFrame:
-    pairs, _ = vf.forecast_pairs(read_table(spark, root, "model_forecasts"), observed(spark, root))
+    fc = read_table(spark, root, "model_forecasts")
+    pairs, _ = vf.forecast_pairs(fc, observed(spark, root, fc))
     return pairs
 
 
@@ -42,7 +47,8 @@ def pair_truth_pred(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """Forecasts with no observed frame of the same size, with the reason."""
-    _, unmatched = vf.forecast_pairs(read_table(spark, root, "model_forecasts"), observed(spark, root))
+    fc = read_table(spark, root, "model_forecasts")
+    _, unmatched = vf.forecast_pairs(fc, observed(spark, root, fc))
     return unmatched
 
 
@@ -233,8 +239,8 @@ FROM ({PAIR_TRUTH_PRED_SQL}) WHERE NOT isnan(truth) AND NOT isnan(pred) GROUP BY
 
 
 def persistence_pairs_for(windows: DataFrame, obs: DataFrame, n_in: int = N_IN, n_out: int = N_OUT) -> DataFrame:
-    """Persistence pairs for the given ``(id, start)`` windows from observed frames."""
-    pairs = sq.lead_pairs(obs.join(windows.select("id").distinct(), "id", "left_semi"), n_in, n_out)
+    """Persistence pairs for the given ``(id, start)`` windows from the observed frames of their events."""
+    pairs = sq.lead_pairs(obs, n_in, n_out)
     pairs = pairs.join(windows.select("id", "start").distinct(), ["id", "start"], "left_semi")
     return sq.explode_pixel_pairs(pairs.withColumn("model", F.lit("persistence")), ["model", "id", "start", "lead"])
 
@@ -247,7 +253,7 @@ def forecast_skill_report(spark: SparkSession, root: str, thresholds: Sequence[f
     pixel pairs are read a single time.
     """
     fc = read_table(spark, root, "model_forecasts")
-    obs = observed(spark, root)
+    obs = observed(spark, root, fc)
     stored, _ = vf.forecast_pairs(fc, obs)
     persist = persistence_pairs_for(fc.select("id", "start"), obs)
     pairs = stored.unionByName(persist)
@@ -267,8 +273,8 @@ def forecast_skill_report(spark: SparkSession, root: str, thresholds: Sequence[f
 def dssim_by_frame(spark: SparkSession, root: str) -> DataFrame:
     """Structural dissimilarity of each stored forecast frame against its observed frame."""
     fc = read_table(spark, root, "model_forecasts").dropDuplicates(KEY)
-    obs = observed(spark, root).select("id", "t", F.col("h").alias("oh"), F.col("w").alias("ow"),
-                                       F.col("pixels").alias("truth_px"))
+    obs = observed(spark, root, fc).select("id", "t", F.col("h").alias("oh"), F.col("w").alias("ow"),
+                                           F.col("pixels").alias("truth_px"))
     j = fc.withColumn("t", F.col("start") + (N_IN - 1) + F.col("lead")).join(obs, ["id", "t"]) \
         .where((F.col("oh") == F.col("h")) & (F.col("ow") == F.col("w"))
                & (F.size("pixels") == F.size("truth_px")))
@@ -313,7 +319,7 @@ FROM b LEFT JOIN m USING (model, lead)
 def reconstruction_scores(spark: SparkSession, root: str, sigma: float = 1.0) -> DataFrame:
     """Autoencoder reconstruction likelihood and latent divergence over observed radar frames."""
     codes = read_table(spark, root, "latent_codes").dropDuplicates(["id", "model", "t"])
-    obs = observed(spark, root).select("id", "t", F.col("pixels").alias("x"))
+    obs = observed(spark, root, codes).select("id", "t", F.col("pixels").alias("x"))
     j = codes.join(obs, ["id", "t"])
     const = 0.5 * math.log(2 * math.pi * sigma * sigma)
     nll = F.aggregate(

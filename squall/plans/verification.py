@@ -8,26 +8,18 @@ DuckDB over views named after the tables; the tests compare the two.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.operators import frames as fr
-from squall.operators import sequence as sq
 from squall.operators import verify as vf
-from squall.schemas import EVENT_THRESHOLD, N_IN, N_OUT, RADAR_EDGES
+from squall.schemas import EVENT_THRESHOLD, N_IN, N_OUT
 from squall.sources.tables import read_table
 
 SCORE_COLUMNS = ["pod", "far", "csi", "bias"]
 COUNT_COLUMNS = ["hits", "misses", "false_alarms", "correct_rejections"]
 
 
-def observed_radar(spark: SparkSession, root: str, n_frames: int | None = None) -> DataFrame:
-    """Usable radar frames of events whose radar comes from one payload."""
-    return fr.sequences(read_table(spark, root, "raster_frames"), "vil", n_frames=n_frames)
-
-
 # ---------------------------------------------------------------- persistence skill
 
 def persistence_verification(spark: SparkSession, root: str, threshold: float = EVENT_THRESHOLD,
@@ -39,10 +31,7 @@ def persistence_verification(spark: SparkSession, root: str, threshold: float =
     scores per lead at ``threshold``: one row per lead.
     """
     seq = fr.sequences(read_table(spark, root, "raster_frames"), "vil")
-    pairs = sq.explode_pixel_pairs(sq.lead_pairs(seq, n_in, n_out), ["lead"])
-    counts = pairs.groupBy("lead").agg(
-        F.count(F.lit(1)).alias("n_pairs"), *vf.contingency_aggs(threshold))
-    return vf.contingency_scores(counts).select(
+    return vf.contingency_scores(vf.persistence_counts(seq, threshold, n_in, n_out)).select(
         F.col("lead").cast("int"), "n_pairs", *COUNT_COLUMNS, *SCORE_COLUMNS)
 
 

@@ -20,13 +20,18 @@ def test_no_single_partition_stage(spark, small, job):
 
 
 def test_pixel_pairs_aggregate_partially_before_shuffle(spark, small):
-    plan = _plan(V.persistence_verification(spark, small))
+    plan = _plan(M.contingency_stats(spark, small))
     assert "partial_count" in plan
     generate_at = plan.index("Generate posexplode")
     partial_at = plan.index("partial_count")
     assert partial_at < generate_at
 
 
+@pytest.mark.parametrize("job", [V.persistence_verification, M.dssim_by_frame], ids=lambda j: j.__name__)
+def test_frames_stay_whole(spark, small, job):
+    assert "Generate posexplode" not in _plan(job(spark, small))
+
+
 def test_flash_table_is_shuffled_once(spark, small):
     plan = _plan(L.grid_flashes(spark, small))
     assert plan.count("Exchange") == 1
