@@ -203,18 +203,28 @@ def bin_index(value: Column, edges: Sequence[float]) -> Column:
     return F.when(inside, body).cast("int")
 
 
+def uniform_edges(bins: int, low: float, high: float) -> list[float]:
+    """Edges of ``bins`` bins of one width from ``low`` to ``high``."""
+    return [low + (high - low) * i / bins for i in range(bins)] + [high]
+
+
 def joint_histogram(pairs: DataFrame, edges: Sequence[float] = RADAR_EDGES,
-                    pred_edges: Sequence[float] | None = None, by: Sequence[str] = ("model",)) -> DataFrame:
-    """Truth-by-forecast counts on explicit edges; rows (``truth_bin``) are truth."""
+                    pred_edges: Sequence[float] | None = None, by: Sequence[str] = ("model",),
+                    weight: str | None = None) -> DataFrame:
+    """Truth-by-forecast counts on the given edges; rows (``truth_bin``) are truth.
+
+    With ``weight``, ``n`` is the sum of that column instead of the number of pairs.
+    """
     pe = edges if pred_edges is None else pred_edges
     binned = pairs.where(valid_pair()).select(
         *by,
         bin_index(F.col("truth"), edges).alias("truth_bin"),
         bin_index(F.col("pred"), pe).alias("pred_bin"),
+        *([F.col(weight).alias("_weight")] if weight else []),
     )
     return (
         binned.where(F.col("truth_bin").isNotNull() & F.col("pred_bin").isNotNull())
-        .groupBy(*by, "truth_bin", "pred_bin").count().withColumnRenamed("count", "n")
+        .groupBy(*by, "truth_bin", "pred_bin").agg((F.sum("_weight") if weight else F.count("*")).alias("n"))
     )
 
 

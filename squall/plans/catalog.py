@@ -67,12 +67,12 @@ SELECT {', '.join(CATALOG.fieldNames())} FROM v WHERE id IN (SELECT id FROM ok)
 """
 
 
-def clean_catalog(spark: SparkSession, root: str, header: bool = False) -> DataFrame:
+def clean_catalog(spark: SparkSession, root: str, header: bool = False, out: str | None = None) -> DataFrame:
     """Keep valid rows of complete events and save them as delimited text.
 
     Returns the saved catalog read back under its schema; logs the events kept.
     """
-    out = work_path(spark, "clean_catalog")
+    out = out or work_path(spark, "clean_catalog")
     cf.write_catalog(cleaned_catalog(spark, root), out, header=header)
     saved = cf.read_catalog(spark, out, header=header)
     log.info("clean_catalog kept %d events", saved.select("id").distinct().count())
@@ -84,21 +84,28 @@ def enriched_rows(spark: SparkSession, root: str, catalog: DataFrame | None = No
     return cat.enrich_reports(catalog if catalog is not None else _catalog(spark, root), reports)
 
 
-def catalog_etl(spark: SparkSession, root: str, mode: str = "overwrite") -> DataFrame:
+def list_orphans(catalog: DataFrame, reports: DataFrame, target: str | None) -> None:
+    """Write the storm events that lack a report, by default to a new work folder."""
+    target = target or work_path(catalog.sparkSession, "orphan_events")
+    cat.orphan_storm_events(catalog, reports).write.mode("overwrite").parquet(target)
+    log.info("storm events without a report are listed in %s", target)
+
+
+def catalog_etl(spark: SparkSession, root: str, mode: str = "overwrite", out: str | None = None,
+                orphans: str | None = None) -> DataFrame:
     """Raw catalog, reports and file listing to the typed 54-column enriched table.
 
     Valid rows of complete events are joined to their storm reports, given WKT
-    points and written with an explicit mode; storm events lacking a report are
-    listed. Returns the loaded table; logs its row count.
+    points and written to ``out`` with an explicit mode; storm events lacking a report
+    are listed in the table ``orphans``. Returns the loaded table; logs its row count.
     """
     catalog = read_table(spark, root, "event_catalog")
     reports = read_table(spark, root, "storm_reports")
     files = cf.select_payload_files(read_table(spark, root, "payload_files"), suffix="")
     valid = cat.valid_events(catalog, files, reports)
     kept = cat.keep_events(valid, cat.complete_events(valid))
-    orphans = cat.orphan_storm_events(catalog, reports)
-    log.info("catalog_etl: %d storm events lack a report", orphans.count())
-    out = work_path(spark, "enriched_table")
+    list_orphans(catalog, reports, orphans)
+    out = out or work_path(spark, "enriched_table")
     cat.enrich_reports(kept, reports).write.mode(mode).parquet(out)
     table = spark.read.schema(ENRICHED).parquet(out)
     log.info("catalog_etl loaded %d rows", table.count())
@@ -129,23 +136,24 @@ SELECT {_ENRICH_SELECT} FROM event_catalog c LEFT JOIN r ON c.id = r.id
 """
 
 
-def enrich_catalog_export(spark: SparkSession, root: str, sep: str = "^") -> DataFrame:
+def enrich_catalog_export(spark: SparkSession, root: str, sep: str = "^", out: str | None = None,
+                          orphans: str | None = None) -> DataFrame:
     """Every catalog row joined to its report, exported as caret-delimited text.
 
-    Returns the export read back; storm rows without a report are logged as orphans.
+    Returns the export read back; storm events without a report are listed in the
+    table ``orphans``.
     """
-    out = work_path(spark, "enriched_export")
+    out = out or work_path(spark, "enriched_export")
     cf.write_delimited(enriched_rows(spark, root), out, sep=sep)
-    orphans = cat.orphan_storm_events(_catalog(spark, root), read_table(spark, root, "storm_reports"))
-    log.info("enrich_catalog_export: %d orphan storm events", orphans.count())
+    list_orphans(_catalog(spark, root), read_table(spark, root, "storm_reports"), orphans)
     return cf.read_delimited(spark, out, ENRICHED, sep=sep)
 
 
-def load_enriched_table(spark: SparkSession, root: str, mode: str = "overwrite", sep: str = "^") -> DataFrame:
-    """Export the enriched rows as shards, then load all shards into one typed table."""
+def load_enriched_table(spark: SparkSession, root: str, mode: str = "overwrite", sep: str = "^", out: str | None = None) -> DataFrame:
+    """Export the enriched rows as shards, then load all shards into the typed table ``out``."""
     shards = work_path(spark, "enriched_shards")
     cf.write_delimited(enriched_rows(spark, root), shards, sep=sep)
-    table, n = cf.load_table(spark, shards, ENRICHED, work_path(spark, "enriched_loaded"), mode=mode, sep=sep)
+    table, n = cf.load_table(spark, shards, ENRICHED, out or work_path(spark, "enriched_loaded"), mode=mode, sep=sep)
     log.info("load_enriched_table loaded %d rows", n)
     return table
 

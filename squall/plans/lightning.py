@@ -86,10 +86,9 @@ SELECT id, count(DISTINCT (t, y, x))::BIGINT AS approx_cells FROM ({_CELLS_SQL})
 """
 
 
-def ingest_flash_points(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Clean flash records into the points table; records without a time are set aside."""
-    target = out or work_path(spark, "points")
-    table, _ = ingest_points(_points(spark, root), target)
+def ingest_flash_points(spark: SparkSession, root: str, out: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Clean flash records into the points table; records without a time go to ``quarantine``."""
+    table, _ = ingest_points(_points(spark, root), out or work_path(spark, "points"), quarantine or work_path(spark, "untimed_flashes"))
     return table
 
 

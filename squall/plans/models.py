@@ -17,6 +17,7 @@ from squall.operators import frames as fr
 from squall.operators import sequence as sq
 from squall.operators import verify as vf
 from squall.schemas import EVENT_THRESHOLD, N_IN, N_OUT, RADAR_EDGES
+from squall.session import work_path
 from squall.sources.tables import read_table
 
 KEY = ["model", "id", "start", "lead"]
@@ -39,9 +40,10 @@ def stored_pairs(spark: SparkSession, root: str) -> DataFrame:
     return pairs
 
 
-def pair_truth_pred(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored forecast pixel with the observed pixel it predicts; unmatched forecasts
-    are reported through ``unmatched_forecasts``."""
+def pair_truth_pred(spark: SparkSession, root: str, unmatched: str | None = None) -> DataFrame:
+    """Every stored forecast pixel with the observed pixel it predicts; the forecasts
+    without an observed frame of their size are listed in the table ``unmatched``."""
+    unmatched_forecasts(spark, root).write.mode("overwrite").parquet(unmatched or work_path(spark, "unmatched_forecasts"))
     return stored_pairs(spark, root)
 
 

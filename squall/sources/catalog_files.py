@@ -106,6 +106,24 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
         .option("header", "false").option("multiLine", "true").option("mode", mode).csv(path))
 
 
+def read_whole_lines(spark: SparkSession, path: str, schema: T.StructType, target: str,
+                     sep: str = ",", header: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Rows of delimited text that fit ``schema``, and the rejected lines.
+
+    A line with too few or too many fields, or with a value of another type, is
+    rejected: its row has the fields that could be read, the text in ``line`` and the
+    ``reason``. The text is parsed once, with all its columns, into the table ``target``,
+    which both results read.
+    """
+    options = _TEXT_OPTIONS | {"emptyValue": _EMPTY, "sep": sep, "header": str(header).lower(), "multiLine": "true",
+                               "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "line"}
+    both = T.StructType([*schema, T.StructField("line", T.StringType())])
+    _with_empty_strings(spark.read.schema(both).options(**options).csv(path)).write.mode("overwrite").parquet(target)
+    parsed = spark.read.schema(both).parquet(target)
+    return (parsed.where(F.col("line").isNull()).drop("line"),
+            parsed.where(F.col("line").isNotNull()).withColumn("reason", F.lit("fields do not fit the schema")))
+
+
 def load_table(spark: SparkSession, shards: str, schema: T.StructType, table_path: str,
                mode: str = "overwrite", sep: str = "^") -> tuple[DataFrame, int]:
     """Load every shard under ``schema`` into one Parquet table in a single write.

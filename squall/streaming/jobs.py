@@ -137,7 +137,7 @@ def forecast_scores_stream(spark: SparkSession, root: str, target: str | None =
     target = target or work_path(spark, "forecast_scores")
     checkpoint = checkpoint or work_path(spark, "forecast_stream_ck")
     keys_path, counts_path = f"{target}/keys", f"{target}/counts"
-    observed = fr.sequences(read_table(spark, root, "raster_frames"), "vil", n_frames=None)
+    radar = read_table(spark, root, "raster_frames")
 
     def handle(batch: DataFrame, epoch: int) -> None:
         fresh = batch.dropDuplicates(FORECAST_KEY)
@@ -146,7 +146,8 @@ def forecast_scores_stream(spark: SparkSession, root: str, target: str | None =
             fresh = fresh.join(seen, FORECAST_KEY, "left_anti")
         fresh = fresh.checkpoint(eager=True)
         _overwrite_partitions(fresh.select(*FORECAST_KEY).withColumn("epoch", F.lit(epoch)), keys_path, ["epoch"])
-        pairs, _ = vf.forecast_pairs(fresh, observed)
+        frames = radar.join(fresh.select("id").distinct(), "id", "left_semi")
+        pairs, _ = vf.forecast_pairs(fresh, fr.sequences(frames, "vil", n_frames=None))
         counts = vf.contingency_counts(pairs, ["model", "lead"], threshold).withColumn("epoch", F.lit(epoch))
         _overwrite_partitions(counts, counts_path, ["epoch"])
 

@@ -1,12 +1,18 @@
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from squall.functions.kernels import resize_udf
 from squall.plans import catalog as C
+from squall.plans import lightning as L
+from squall.plans import models as M
+from squall.plans import rasters as R
 from squall.schemas import ENRICHED
 from squall.sources import catalog_files as cf
 from squall.sources import samples
 
+from conftest import assert_same, duck
+
 
 def test_load_table_modes_and_failfast(spark, small, tmp_path):
     shards = str(tmp_path / "shards")
@@ -64,3 +70,29 @@ def test_staged_runs_keep_their_id_as_text(spark, tmp_path):
 def test_frames_of_mixed_sizes_are_resized(spark):
     frames = spark.createDataFrame([(8, 8, [3.0] * 64), (2, 4, [5.0] * 8)], "h int, w int, pixels array<double>")
     assert [set(r[0]) for r in frames.select(resize_udf(16)("pixels", "h", "w")).collect()] == [{3.0}, {5.0}]
+
+
+def test_lines_that_do_not_fit_are_set_aside(spark, tmp_path):
+    # Deliberately damaged lines, made up for the test: a missing field, a spare field and a word for a number.
+    (tmp_path / "in.csv").write_text('1,a\n2\n3,c,d\nfour,e\n5,"x,\ny"\n6,""\n7,\n')
+    rows, rejected = cf.read_whole_lines(spark, str(tmp_path / "in.csv"), T.StructType.fromDDL("i int, s string"), str(tmp_path / "bad"))
+    assert sorted(map(tuple, rows.collect())) == [(1, "a"), (5, "x,\ny"), (6, ""), (7, None)]
+    assert sorted(r.line.strip() for r in rejected.collect()) == ["2", "3,c,d", "four,e"]
+    assert rows.count() == 4
+
+
+def test_jobs_write_what_they_set_aside(spark, odd, tmp_path):
+    at = {name: str(tmp_path / name) for name in ("frames", "flashes", "unmatched", "orphans", "table")}
+    R.ingest_raster_frames(spark, odd, quarantine=at["frames"])
+    L.ingest_flash_points(spark, odd, quarantine=at["flashes"])
+    M.pair_truth_pred(spark, odd, unmatched=at["unmatched"])
+    n = C.catalog_etl(spark, odd, out=at["table"], orphans=at["orphans"]).count()
+    assert C.catalog_etl(spark, odd, "append", at["table"], at["orphans"]).count() == 2 * n
+    con = duck(odd)
+    assert spark.read.parquet(at["flashes"]).count() == con.execute("SELECT count(*) FROM flash_points WHERE t_sec IS NULL").fetchone()[0]
+    assert_same(spark.read.parquet(at["orphans"]), C.ORPHAN_STORM_EVENTS_SQL, odd)
+    frames = spark.read.parquet(at["frames"])
+    assert frames.count() == R.frame_quarantine(spark, odd).count() and frames.where("reason IS NULL").isEmpty()
+    stored = con.execute("SELECT count(*) FROM (SELECT DISTINCT model, id, start, lead FROM model_forecasts)").fetchone()[0]
+    paired = M.stored_pairs(spark, odd).select("model", "id", "start", "lead").distinct().count()
+    assert spark.read.parquet(at["unmatched"]).count() == stored - paired

@@ -1,3 +1,4 @@
+from squall.operators.verify import joint_histogram, uniform_edges
 from squall.plans import verification as V
 
 from conftest import assert_same
@@ -11,3 +12,12 @@ def test_persistence_verification_matches_sql(spark, small):
 
 def test_persistence_verification_odd(spark, odd):
     assert_same(V.persistence_verification(spark, odd), V.PERSISTENCE_VERIFICATION_SQL, odd)
+
+
+def test_histogram_with_even_bins_and_weights(spark):
+    pairs = spark.createDataFrame([("m", 0.0, 9.9, 0.5), ("m", 4.9, 10.0, 2.0), ("m", 5.0, 0.0, 1.0), ("m", 11.0, 1.0, 1.0)],
+                                  "model string, truth double, pred double, area double")
+    edges = uniform_edges(2, 0, 10)
+    assert edges == [0, 5, 10]
+    assert sorted(map(tuple, joint_histogram(pairs, edges).collect())) == [("m", 0, 1, 2), ("m", 1, 0, 1)]
+    assert sorted(map(tuple, joint_histogram(pairs, edges, weight="area").collect())) == [("m", 0, 1, 2.5), ("m", 1, 0, 1.0)]
