@@ -161,27 +161,40 @@ def dssim_udf(data_range: float, win: int):
     return dssim
 
 
-def flagged(pixels: pa.Array, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Which pixels hold a number, and which of them reach the threshold."""
-    values = pixels.cast("float64").to_numpy(zero_copy_only=False)  # nulls become NaN
-    return ~np.isnan(values), values >= threshold
+def lead_counts(frames: list[pa.Array], n_out: int, threshold: float) -> np.ndarray:
+    """Pixel pairs, hits, misses, false alarms and correct rejections per lead, each frame forecasting the next ``n_out``.
 
-
-def overlap(truth: tuple[np.ndarray, np.ndarray], pred: tuple[np.ndarray, np.ndarray]) -> list[int]:
-    """Pixel pairs, hits, misses, false alarms and correct rejections of two flagged frames."""
-    n = min(len(truth[0]), len(pred[0]))
-    (known_t, event_t), (known_p, event_p) = ([v[:n] for v in side] for side in (truth, pred))
-    valid, hits, observed, forecast = (int(np.count_nonzero(a & b)) for a, b in (
-        (known_t, known_p), (event_t, event_p), (event_t, known_p), (known_t, event_p)))
-    return [max(len(truth[0]), len(pred[0])), hits, observed - hits, forecast - hits, valid - observed - forecast + hits]
+    The last ``n_out`` frames are only forecast. Where frames differ in size, the
+    pixels that one of them lacks count as missing.
+    """
+    sizes = np.array([len(f) for f in frames])
+    known, event = np.zeros((2, len(frames), sizes.max()), bool)
+    for i, frame in enumerate(frames):
+        values = frame.cast("float64").to_numpy(zero_copy_only=False)  # nulls become NaN
+        known[i, :len(values)], event[i, :len(values)] = ~np.isnan(values), values >= threshold
+    n, out = len(frames) - n_out, []
+    for lead in range(1, n_out + 1):
+        known_t, event_t, known_p, event_p = known[lead:lead + n], event[lead:lead + n], known[:n], event[:n]
+        valid, hits, observed, forecast = (np.count_nonzero(x & y) for x, y in (
+            (known_t, known_p), (event_t, event_p), (event_t, known_p), (known_t, event_p)))
+        pairs = np.maximum(sizes[lead:lead + n], sizes[:n]).sum()
+        out.append([pairs, hits, observed - hits, forecast - hits, valid - observed - forecast + hits])
+    return np.array(out, np.int64)
 
 
 def partial_products(batches, keys: list[str]):
     """Sums over the rows of a batch of ``f_c * f_d``, and how many rows have both, per key and pair of channels.
 
-    Batches hold ``keys`` and then the list column ``feats``; one batch is returned per
-    key, with the sums as a flat list of ``channels * channels``.
+    Batches hold ``keys`` and then the list column ``feats``. The sums are returned as a
+    flat list of ``channels * channels``, about a million of them at a time.
     """
+    def rows_of(batch: pa.RecordBatch, found: list[tuple]) -> pa.RecordBatch:
+        rows, sizes, totals, counts = zip(*found, strict=True)
+        borders = pa.array(np.cumsum([0, *(len(t) for t in totals)]), pa.int32())
+        lists = [pa.ListArray.from_arrays(borders, pa.array(np.concatenate(v))) for v in (totals, counts)]
+        return pa.RecordBatch.from_arrays([*batch.select(keys).take(pa.array(rows)).columns, pa.array(sizes, pa.int32()), *lists],
+                                          [*keys, "channels", "total", "n"])
+
     for batch in batches:
         feats = batch.column(len(keys))
         sizes = feats.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
@@ -191,10 +204,15 @@ def partial_products(batches, keys: list[str]):
         names = batch.select(keys).to_pandas().assign(_size=sizes)
         codes = names.groupby([*keys, "_size"], dropna=False, sort=False).ngroup().to_numpy()
         order = np.argsort(codes, kind="stable")
+        found, held = [], 0
         for rows in np.split(order, np.flatnonzero(np.diff(codes[order])) + 1):
             if len(rows) and (size := int(sizes[rows[0]])):
                 at = starts[rows][:, None] + np.arange(size)
                 f, has = numbers[at], known[at].astype(np.float64)
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.select(keys).slice(rows[0], 1).columns, pa.array([size], pa.int32()),
-                     pa.array([(f.T @ f).ravel()]), pa.array([(has.T @ has).ravel()])], [*keys, "channels", "total", "n"])
+                found.append((int(rows[0]), size, (f.T @ f).ravel(), (has.T @ has).ravel()))
+                held += size * size
+                if held >= 1 << 20:
+                    yield rows_of(batch, found)
+                    found, held = [], 0
+        if found:
+            yield rows_of(batch, found)

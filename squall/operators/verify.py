@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squall.functions.kernels import dssim_udf, flagged, overlap
+from squall.functions.kernels import dssim_udf, lead_counts
 from squall.schemas import EPS, EVENT_THRESHOLD, FRAME_COUNT, N_IN, N_OUT, RADAR_EDGES
 
 FORECAST_KEY = ["model", "id", "start", "lead"]
@@ -331,13 +331,9 @@ def persistence_counts(sequences: DataFrame, threshold: float = EVENT_THRESHOLD,
     first, columns = n_in - 1, ["n_pairs", "hits", "misses", "false_alarms", "correct_rejections"]
 
     def count(event: pa.Table) -> pa.Table:
-        event = event.combine_chunks()
-        frames = {t: flagged(pixels.values, threshold) for t, pixels in zip(event["t"].to_pylist(), event["pixels"], strict=True)}
-        out = np.zeros((n_out, len(columns)), np.int64)
-        for t in range(first, n_frames - n_out):
-            for lead in range(1, n_out + 1):
-                out[lead - 1] += overlap(frames[t + lead], frames[t])
-        return pa.table([pa.array(np.arange(1, n_out + 1)), *map(pa.array, out.T)], ["lead", *columns])
+        frames = event.sort_by("t").combine_chunks()["pixels"]
+        return pa.table([pa.array(np.arange(1, n_out + 1)), *map(pa.array, lead_counts([f.values for f in frames], n_out, threshold).T)],
+                        ["lead", *columns])
 
     used = sequences.where(F.col("t").between(first, n_frames - 1)).select("id", "t", "pixels")
     per_event = used.groupBy("id").applyInArrow(count, ", ".join(f"{c} long" for c in ["lead", *columns]))
