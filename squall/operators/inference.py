@@ -96,13 +96,3 @@ def predict_frames(samples: DataFrame, model_factory: ModelFactory, ir_side: int
     """Apply a synthesis model to every sample: ``(key..., pixels ARRAY<FLOAT>)``."""
     udf = synthesis_udf(model_factory, ir_side, lght_side, out_side, batch_size)
     return samples.select(*key, udf("ir069", "ir107", "lght").alias("pixels"))
-
-
-class PersistenceModel:
-    """The persistence baseline as a model: the last input frame at every lead."""
-
-    def __init__(self, n_out: int = N_OUT):
-        self.n_out = n_out
-
-    def __call__(self, x: np.ndarray) -> np.ndarray:
-        return np.repeat(x[:, -1:, :, :], self.n_out, axis=1)

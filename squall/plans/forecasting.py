@@ -51,12 +51,10 @@ def compare_models(spark: SparkSession, root: str, models: Mapping[str, inf.Mode
     """Several nowcast models beside persistence on the test windows, scored per lead."""
     side = grid_sides(spark, root)["vil"]
     windows = nowcast_windows(spark, root).where(F.col("split") == "test")
-    named = dict(models)
-    named.setdefault("persistence", lambda: inf.PersistenceModel())
-    forecasts = None
-    for name, factory in named.items():
-        fc = inf.predict_sequences(windows, factory, side, batch_size=batch_size).withColumn("model", F.lit(name))
-        forecasts = fc if forecasts is None else forecasts.unionByName(fc)
+    forecasts = sq.persistence_forecast(windows).select("id", "start", F.col("lead").cast("int"), "pixels", F.lit("persistence").alias("model"))
+    for name, factory in models.items():
+        forecasts = forecasts.unionByName(
+            inf.predict_sequences(windows, factory, side, batch_size=batch_size).withColumn("model", F.lit(name)))
     truth = windows.where(F.col("role") == "OUT").select(
         "id", "start", (F.col("step") + 1).alias("lead"), F.col("pixels").alias("truth_px"))
     pairs = forecasts.join(truth, ["id", "start", "lead"])
