@@ -53,6 +53,8 @@ class Literal(NamedTuple):
     text: str
     start: int
     end: int
+    #: Unquoted and spelt like a name: the value itself, unless a constant has that name.
+    like_name: bool = False
 
 
 def in_order(spans: list[Span]) -> list[Span]:
@@ -69,19 +71,16 @@ def pattern_spans(text: str) -> list[Span]:
     return out + [Span("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def assignments(text: str) -> list[tuple[str, Literal | str]]:
-    """Names with the literal or the other name that they are set to, in order."""
+def assignments(text: str) -> list[tuple[str, Literal]]:
+    """Names with what they are set to, in order."""
     out = []
     for mark in SEPARATOR.finditer(text):
         line = text.rfind("\n", max(0, mark.start() - 160), mark.start()) + 1 or max(0, mark.start() - 160)
         target, value = TARGET.search(text[line:mark.start()]), VALUE.match(text, mark.end())
         if not target or not value:
             continue
-        if value["name"]:
-            out.append((target[1], value["name"]))
-        else:
-            part = "quoted" if value["quoted"] is not None else "bare"
-            out.append((target[1], Literal(value[part], *value.span(part))))
+        part = next(p for p in ("quoted", "name", "bare") if value[p] is not None)
+        out.append((target[1], Literal(value[part], *value.span(part), part == "name")))
     return out
 
 
@@ -101,14 +100,16 @@ def randomness(literal: str) -> float:
 
 
 def assigned_secrets(text: str) -> list[Span]:
-    """Literals that reach a sensitive name, directly or through constants set before."""
+    """Literals that reach a sensitive name, directly or through constants set before.
+
+    Settings files leave values unquoted, so what names no known constant is a literal too.
+    """
     constants: dict[str, Literal] = {}
     found = set()
     for name, value in assignments(text):
-        literal = constants.get(value) if isinstance(value, str) else value
-        if literal is None:
-            continue
-        constants[name] = literal
+        literal = constants.get(value.text, value) if value.like_name else value
+        if name not in constants or not literal.like_name:  # what may be a mere name replaces no constant
+            constants[name] = literal
         likely = sensitivity(name)
         if likely >= 2 and likely + randomness(literal.text) / 2 >= LEAST_SCORE and randomness(literal.text):
             found.add(Span("literal", literal.start, literal.end))
