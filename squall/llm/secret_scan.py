@@ -28,7 +28,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 SEPARATOR = re.compile(r":=|=>|[:=]")
 #: What stands before a separator: a name, perhaps quoted, indexed or typed.
 TARGET = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]*)["'\]]{0,2}(?:\x20*:\x20*[A-Za-z_][A-Za-z0-9_]*)?\x20*\Z""")
-VALUE = re.compile(r"""[\x20\t]*(?:[rbuf]{0,2}(?P<quote>["'`])(?P<quoted>(?:(?!(?P=quote))[^\\\n]|\\.){0,4096})(?P=quote)|(?P<name>[A-Za-z_][A-Za-z0-9_.]*)(?=[\x20\t]*(?:[;,)\n]|\Z))|(?P<bare>[^\s"'`;,(){}\[\]]{6,}))""")
+#: Quoted text is read to the closing quote and, where there is none, to the end of the line, in either case only once.
+VALUE = re.compile(r"""[\x20\t]*(?:[rbuf]{0,2}(?P<quote>["'`])(?P<quoted>(?:(?!(?P=quote))[^\\\n]|\\.)*+)(?P=quote)|(?P<name>[A-Za-z_][A-Za-z0-9_.]*)(?=[\x20\t]*(?:[;,)\n]|\Z))|(?P<bare>[^\s"'`;,(){}\[\]]{6,}))""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 
 #: How much a part of a name says about what it holds.
@@ -39,6 +40,8 @@ SENSITIVE = {
 #: Parts that say a value describes a secret and is none.
 HARMLESS = {"name": -2, "length": -3, "count": -3, "url": -2, "file": -2, "path": -2, "type": -2, "id": -1, "public": -3, "expires": -3}
 LEAST_SCORE = 3.5
+#: From here on a name alone marks a literal of several words, which may all be short, as a secret.
+SURE = 3
 
 FOUND = pa.schema([("doc_id", pa.int64()), ("spans", pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))])
 
@@ -90,8 +93,8 @@ def sensitivity(name: str) -> int:
 
 
 def randomness(literal: str) -> float:
-    """Bits per character, more for mixed kinds of characters; 0 for what is too short or has spaces."""
-    if len(literal) < 6 or any(c.isspace() for c in literal):
+    """Bits per character, more for mixed kinds of characters; 0 for what is too short."""
+    if len(literal) < 6:
         return 0.0
     n = len(literal)
     bits = -sum(c / n * math.log2(c / n) for c in Counter(literal).values())
@@ -99,6 +102,18 @@ def randomness(literal: str) -> float:
     return bits * (0.5 + 0.25 * kinds)
 
 
+def is_secret(name: str, literal: str) -> bool:
+    """Whether the name is sensitive and the most random word of the literal is random enough for it."""
+    likely = sensitivity(name)
+    if likely < 2:
+        return False
+    words = literal.split()
+    if likely >= SURE and len(words) > 1 and len(literal) >= 6:
+        return True
+    most = max(map(randomness, words), default=0.0)
+    return most > 0 and likely + most / 2 >= LEAST_SCORE
+
+
 def assigned_secrets(text: str) -> list[Span]:
     """Literals that reach a sensitive name, directly or through constants set before.
 
@@ -110,8 +125,7 @@ def assigned_secrets(text: str) -> list[Span]:
         literal = constants.get(value.text, value) if value.like_name else value
         if name not in constants or not literal.like_name:  # what may be a mere name replaces no constant
             constants[name] = literal
-        likely = sensitivity(name)
-        if likely >= 2 and likely + randomness(literal.text) / 2 >= LEAST_SCORE and randomness(literal.text):
+        if is_secret(name, literal.text):
             found.add(Span("literal", literal.start, literal.end))
     return list(found)
 
