@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from squall.llm import minhash
@@ -32,7 +32,7 @@ SIGNATURE_BLOCK, TEXT_BLOCK = 1024, 256
 #: Pairs compared at once.
 PAIRS = 1 << 18
 
-SKETCH = pa.schema([("doc_id", pa.int64()), ("copy_key", pa.binary()), ("signature", pa.binary())])
+SKETCH = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("copy_key", pa.binary()), ("signature", pa.binary())])
 EDGES = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 LINKS = pa.schema([("text_id", pa.int64()), ("near_texts", pa.int64()), ("near_docs", pa.int64()), ("root", pa.int64())])
 
@@ -40,7 +40,7 @@ LINKS = pa.schema([("text_id", pa.int64()), ("near_texts", pa.int64()), ("near_d
 def sketch(batches):
     for rows, texts in text_blocks(batches):
         sets = hashed_shingles(texts)
-        yield batch_of(SKETCH, rows.column(0), [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
+        yield batch_of(SKETCH, rows.column(0), rows.column(2), [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
                        [s.tobytes() for s in minhash.signatures(sets)])
 
 
@@ -179,58 +179,81 @@ def verified_links(clusters: DataFrame, threshold: float, tolerance: float) -> D
         verify, "text_id long, near_texts long, near_docs long, root long")
 
 
-def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-4) -> DataFrame:
-    """Class and links of every document of ``docs (doc_id, text)``.
+def with_text_hash(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text_hash``, which tells apart different texts under one ``doc_id`` or without one."""
+    return docs.withColumn("text_hash", F.xxhash64("text"))
 
-    Returns ``doc_id, class_id, n_links, n_copies, near_texts``: documents of one class
-    are joined by links (similarity of at least ``threshold``), directly or through
-    others, and ``class_id`` is the least ``doc_id`` of the class.
-    ``n_links`` counts the other documents it links to, exact copies included,
-    ``n_copies`` the documents with its shingles, ``near_texts`` the different texts it
-    links to. Texts without words, null texts among them, link to nothing. Repeated
-    rows are copies of one another; of different texts under one ``doc_id`` only one is
-    compared. Rows without a ``doc_id`` take no part and return with nulls.
-    """
-    spark, path = docs.sparkSession, work_path(docs.sparkSession, "near-duplicates")
-    docs = docs.select(F.col("doc_id").cast("long"), "text")
-    docs.mapInArrow(sketch, "doc_id long, copy_key binary, signature binary").write.parquet(f"{path}/sketches")
-    sketches = spark.read.schema("doc_id long, copy_key binary, signature binary").parquet(f"{path}/sketches")
 
-    (sketches.where("copy_key IS NOT NULL AND doc_id IS NOT NULL").groupBy("copy_key")
-     .agg(F.min("doc_id").alias("text_id"), F.count("*").alias("copies")).write.parquet(f"{path}/texts"))
-    texts = spark.read.schema("copy_key binary, text_id long, copies long").parquet(f"{path}/texts")
-    signed = sketches.join(texts, (sketches.copy_key == texts.copy_key) & (sketches.doc_id == texts.text_id), "left_semi")
+def same_document(a: DataFrame, b: DataFrame) -> Column:
+    return a.doc_id.eqNullSafe(b.doc_id) & (a.text_hash == b.text_hash)
+
+
+def judged_documents(docs: DataFrame, threshold: float, tolerance: float) -> DataFrame:
+    """The columns of ``near_duplicates`` with ``text_hash`` and ``spare``: whether another document stands for this one."""
+    spark, path = docs.sparkSession, work_path(docs.sparkSession, "near-duplicates")
+    docs = with_text_hash(docs.select(F.col("doc_id").cast("long"), "text"))
+    sketch_type = "doc_id long, text_hash long, copy_key binary, signature binary"
+    docs.mapInArrow(sketch, sketch_type).write.parquet(f"{path}/sketches")
+    sketches = spark.read.schema(sketch_type).parquet(f"{path}/sketches")
+
+    # Each text is looked up in the document with the least id that has it.
+    (sketches.where("copy_key IS NOT NULL").groupBy("copy_key")
+     .agg(F.min("doc_id").alias("doc_id"), F.coalesce(F.min_by("text_hash", "doc_id"), F.min("text_hash")).alias("text_hash"), F.count("*").alias("copies"))
+     .withColumn("text_id", F.monotonically_increasing_id()).write.parquet(f"{path}/texts"))
+    texts = spark.read.schema("copy_key binary, doc_id long, text_hash long, copies long, text_id long").parquet(f"{path}/texts")
+    signed = sketches.join(texts, (sketches.copy_key == texts.copy_key) & same_document(sketches, texts)).select("text_id", "signature")
 
     bands = F.array(*[F.struct(F.lit(b).alias("band"), F.xxhash64(F.substring("signature", 4 * minhash.ROWS * b + 1, 4 * minhash.ROWS)).alias("band_key"))
                       for b in range(minhash.BANDS)])
-    keyed = signed.select(F.col("doc_id").alias("text_id"), F.inline(bands))
+    keyed = signed.select("text_id", F.inline(bands))
     # Only texts that share a band with another need their signature again.
-    groups = in_blocks(keyed, ["band", "band_key"], "text_id", SIGNATURE_BLOCK).join(signed.select(F.col("doc_id").alias("text_id"), "signature"), "text_id")
+    groups = in_blocks(keyed, ["band", "band_key"], "text_id", SIGNATURE_BLOCK).join(signed, "text_id")
     clusters = connected_components(candidate_edges(groups, threshold, tolerance))
 
-    members = clusters.join(texts, clusters.node == texts.text_id).select("text_id", "copies", F.col("root").alias("cluster"))
+    members = clusters.join(texts, clusters.node == texts.text_id).select("text_id", "doc_id", "text_hash", "copies", F.col("root").alias("cluster"))
     meeting = in_blocks(members, ["cluster"], "text_id", TEXT_BLOCK)
-    whole = docs.join(meeting, docs.doc_id == meeting.text_id).drop("doc_id")
+    whole = docs.join(meeting, same_document(docs, meeting)).drop("doc_id", "text_hash")
     verified_links(whole, threshold, tolerance).write.parquet(f"{path}/links")
     links = spark.read.schema("text_id long, near_texts long, near_docs long, root long").parquet(f"{path}/links")
     roots = connected_components(links.select(F.col("text_id").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("text_id").agg(F.sum("near_texts").alias("near_texts"), F.sum("near_docs").alias("near_docs"))
 
-    classes = (texts.join(counts, "text_id", "left").join(roots, texts.text_id == roots.node, "left")
-               .select("copy_key", "copies", F.coalesce("root", "text_id").alias("class_id"),
+    # The text with the least id leads its class; texts without an id come last.
+    leads = (roots.join(texts, roots.node == texts.text_id).groupBy("root")
+             .agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("lead")))
+    led = roots.join(leads, "root").select(F.col("node").alias("text_id"), "lead")
+    classes = (texts.join(counts, "text_id", "left").join(led, "text_id", "left")
+               .select("copy_key", "copies", F.col("doc_id").alias("first_id"), F.col("text_hash").alias("first_hash"),
+                       F.when(F.col("lead").isNull(), F.col("doc_id")).otherwise(F.col("lead.doc_id")).alias("class_id"),
+                       F.coalesce(F.col("lead.text_id") == F.col("text_id"), F.lit(True)).alias("leads"),
                        F.coalesce("near_texts", F.lit(0)).alias("near_texts"), F.coalesce("near_docs", F.lit(0)).alias("near_docs")))
-    return (sketches.select("doc_id", F.when(F.col("doc_id").isNotNull(), F.col("copy_key")).alias("copy_key")).join(classes, "copy_key", "left")
-            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
-                    F.when(F.col("doc_id").isNotNull(), F.coalesce(F.col("copies") - 1 + F.col("near_docs"), F.lit(0))).alias("n_links"),
-                    F.when(F.col("doc_id").isNotNull(), F.coalesce("copies", F.lit(1))).alias("n_copies"),
-                    F.when(F.col("doc_id").isNotNull(), F.coalesce("near_texts", F.lit(0))).alias("near_texts")))
+    first = F.col("leads") & F.col("doc_id").eqNullSafe(F.col("first_id")) & (F.col("text_hash") == F.col("first_hash"))
+    return (sketches.select("doc_id", "text_hash", "copy_key").join(classes, "copy_key", "left")
+            .select("doc_id", F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+                    F.coalesce(F.col("copies") - 1 + F.col("near_docs"), F.lit(0)).alias("n_links"), F.coalesce("copies", F.lit(1)).alias("n_copies"),
+                    F.coalesce("near_texts", F.lit(0)).alias("near_texts"), "text_hash", (F.col("copies").isNotNull() & ~first).alias("spare")))
+
+
+def near_duplicates(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-4) -> DataFrame:
+    """Class and links of every document of ``docs (doc_id, text)``.
+
+    Returns ``doc_id, class_id, n_links, n_copies, near_texts``: documents of one class
+    are joined by links (similarity of at least ``threshold``), directly or through
+    others, and ``class_id`` is the least ``doc_id`` of the class.
+    ``n_links`` counts the other documents it links to, exact copies included,
+    ``n_copies`` the documents with its shingles, ``near_texts`` the different texts it
+    links to. Texts without words, null texts among them, link to nothing. Every row is
+    a document of its own, also if its ``doc_id`` is repeated or null; ``class_id`` is
+    null if no document of the class has an id.
+    """
+    return judged_documents(docs, threshold, tolerance).drop("text_hash", "spare")
 
 
-def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each near-duplicate class, the one with the least id.
+def keep_one_of_each(docs: DataFrame, threshold: float = 0.8, tolerance: float = 1e-4) -> DataFrame:
+    """``docs`` with one document of each near-duplicate class, one with the least id.
 
-    Of rows that repeat a ``doc_id`` one stays; rows without one all stay.
+    Of rows that repeat both ``doc_id`` and text one stays, also where the id is null.
     """
-    known = F.col("doc_id").isNotNull()
-    spare = near_duplicates(docs).where("class_id <> doc_id").select("doc_id").distinct()
-    return docs.where(known).join(spare, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"]).unionByName(docs.where(~known))
+    spare = judged_documents(docs, threshold, tolerance).where("spare").select("doc_id", "text_hash")
+    hashed = with_text_hash(docs)
+    return hashed.join(spare, same_document(hashed, spare), "left_anti").dropDuplicates(["doc_id", "text_hash"]).select(docs.columns)
