@@ -37,8 +37,8 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
 
 
 def test_items(benchmark: DataFrame) -> DataFrame:
-    """``item, item_id, words`` of each distinct item that has an id and a word."""
-    items = benchmark.select(F.col("item_id"), words_of(F.col("text")).alias("words")).where("item_id IS NOT NULL AND size(words) > 0").distinct()
+    """``item, item_id, words`` of each distinct item that has a word; ``item_id`` may be null."""
+    items = benchmark.select(F.col("item_id"), words_of(F.col("text")).alias("words")).where("size(words) > 0").distinct()
     return items.select(F.xxhash64("item_id", "words").alias("item"), "item_id", "words")
 
 
@@ -96,20 +96,33 @@ def proximity_matches(docs: DataFrame, benchmark: DataFrame, slack: int, window:
     return aligned_places(index, passage_keys(items, index, window), slack).join(items, "item").select("doc_id", "item_id", "shift").distinct()
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row_key``, which rows without a ``doc_id`` have too and rows that repeat one do not share."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id, n_words, n_hit, item_ids`` of every document of ``docs (doc_id, text)``.
 
     ``n_hit`` counts the words that lie inside an occurrence of any passage of
     ``benchmark (item_id, text)``; ``item_ids`` are the items with such passages, sorted
-    as text. Null texts have no words, items without an id or a word are left out. Rows
-    without a ``doc_id`` are kept and have no hits; rows that repeat one are judged each
-    on its own text.
+    as text. Null texts have no words, items without a word are left out. Items without
+    an id count for ``n_hit`` alone. Every row is judged on its own text, also if its
+    ``doc_id`` is repeated or null.
     """
-    docs = docs.select("doc_id", "text")
+    return judged_rows(docs, benchmark, window).drop("row_key")
+
+
+def judged_rows(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
+    """The columns of ``contamination`` and ``row_key``.
+
+    Should two rows share a key, each is still compared with the passages found for both.
+    """
+    docs = with_row_key(docs.select("doc_id", "text"))
     items = stored(test_items(benchmark), "items")
-    index = build_index(docs, items)
+    index = build_index(docs.select(F.col("row_key").alias("doc_id"), "text"), items)
     places = aligned_places(index, passage_keys(items, index, window)).join(items, "item")
-    places = places.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "words", "shift")).alias("places"))
+    places = places.groupBy(F.col("doc_id").alias("row_key")).agg(F.collect_list(F.struct("item_id", "words", "shift")).alias("places"))
 
     def hits(place: Column) -> Column:
         """The item and the document positions covered by its passages at this place."""
@@ -120,15 +133,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
         return F.struct(place["item_id"].cast("string").alias("item_id"),
                         F.flatten(F.transform(starts, lambda at: F.sequence(shift + at, shift + at + width - 1))).alias("covered"))
 
-    judged = docs.join(places, "doc_id", "left").select("doc_id", words_of(F.col("text")).alias("words"), "places")
-    judged = judged.select("doc_id", F.size("words").cast("long").alias("n_words"),
+    judged = docs.join(places, "row_key", "left").select("row_key", "doc_id", words_of(F.col("text")).alias("words"), "places")
+    judged = judged.select("row_key", "doc_id", F.size("words").cast("long").alias("n_words"),
                            F.filter(F.transform("places", hits), lambda hit: F.size(hit["covered"]) > 0).alias("hits"))
     return judged.select(
         "doc_id", "n_words", F.coalesce(F.size(F.array_distinct(F.flatten("hits.covered"))).cast("long"), F.lit(0)).alias("n_hit"),
-        F.coalesce(F.array_sort(F.array_distinct("hits.item_id")), F.array().cast("array<string>")).alias("item_ids"))
+        F.coalesce(F.array_sort(F.array_compact(F.array_distinct("hits.item_id"))), F.array().cast("array<string>")).alias("item_ids"), "row_key")
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without any passage of ``benchmark``; rows without a ``doc_id`` stay."""
-    found = contamination(docs, benchmark).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` without any passage of ``benchmark``."""
+    found = judged_rows(docs, benchmark, WINDOW_WORDS).where("n_hit > 0").select("doc_id", "row_key")
+    keyed = with_row_key(docs)
+    return keyed.join(found, keyed.doc_id.eqNullSafe(found.doc_id) & (keyed.row_key == found.row_key), "left_anti").select(docs.columns)
