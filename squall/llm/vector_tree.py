@@ -132,14 +132,16 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, recall: fl
     Returns ``query_id, rank, vec_id, score``, nearest first, ties to the smaller id, all
     other rows if there are fewer than ``k``. The score is the inner product in double
     precision. Rows without an id and vectors that are null, zero, hold null or
-    non-finite components or have another length than most take no part. The tree is
+    non-finite components or have another length than most take no part. Rows that repeat
+    both id and vector count once. The tree is
     fitted on at most ``sample_size`` vectors; all are searched.
     """
     spark, path = vectors.sparkSession, work_path(vectors.sparkSession, "vectors")
     good = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")).where(F.col("vec_id").isNotNull() & usable(F.col("vector")))
     length = good.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     good = good.where(F.size("vector") == (length.n if length else 0))
-    sample = good.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample_size).select("vector").toArrow()
+    by_hash = [F.xxhash64("vec_id"), F.col("vec_id")]
+    sample = good.orderBy(*by_hash).limit(sample_size).distinct().orderBy(*by_hash).select("vector").toArrow()
     points = matrix(sample.column(0)) if len(sample) else np.zeros((0, 1))
     tree = fit_tree(points)
     leaves = leaves_needed(tree, points, k, recall)
@@ -155,9 +157,9 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, recall: fl
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([tree.visits(q, leaves) for q in points], pa.list_(pa.int64()))],
                                              ["query_id", "query", "leaves"])
 
-    good.mapInArrow(place, "vec_id long, vector array<double>, leaf long").write.parquet(f"{path}/leaves")
+    good.dropDuplicates(["vec_id", "vector"]).mapInArrow(place, "vec_id long, vector array<double>, leaf long").write.parquet(f"{path}/leaves")
     placed = spark.read.schema("vec_id long, vector array<double>, leaf long").parquet(f"{path}/leaves")
-    asked = good.where(queries).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")).mapInArrow(
+    asked = placed.where(queries).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")).mapInArrow(
         spread, "query_id long, query array<double>, leaves array<long>").select("query_id", "query", F.explode("leaves").alias("leaf"))
 
     # Leaves are few; their sizes say into how many blocks each is cut.
