@@ -126,6 +126,26 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
+def in_blocks(asked: DataFrame, placed: DataFrame, rows: int) -> tuple[DataFrame, DataFrame]:
+    """Deal the queries and vectors of each leaf to tasks ``(leaf, query_block, block)``.
+
+    Each query meets each vector of its leaf in one task, which holds about ``rows`` of either at most.
+    """
+    def cut(frame: DataFrame, name: str) -> DataFrame:
+        return frame.groupBy("leaf").agg(F.ceil(F.count("*") / rows).cast("int").alias(name))
+
+    def own(member: str, blocks: str) -> Column:
+        return F.pmod(F.xxhash64(member), blocks).cast("int")
+
+    def every(blocks: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+    # Leaves are few; their sizes say into how many blocks each is cut.
+    sizes = F.broadcast(cut(placed, "blocks").join(cut(asked, "query_blocks"), "leaf"))
+    return (asked.join(sizes, "leaf").withColumn("query_block", own("query_id", "query_blocks")).withColumn("block", every("blocks")),
+            placed.join(sizes, "leaf").withColumn("block", own("vec_id", "blocks")).withColumn("query_block", every("query_blocks")))
+
+
 def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, recall: float = 0.97, sample_size: int = 20_000) -> DataFrame:
     """The ``k`` nearest rows of ``vectors (vec_id, embedding)`` for those that ``queries`` picks.
 
@@ -159,13 +179,10 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, recall: fl
 
     good.dropDuplicates(["vec_id", "vector"]).mapInArrow(place, "vec_id long, vector array<double>, leaf long").write.parquet(f"{path}/leaves")
     placed = spark.read.schema("vec_id long, vector array<double>, leaf long").parquet(f"{path}/leaves")
-    asked = placed.where(queries).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")).mapInArrow(
-        spread, "query_id long, query array<double>, leaves array<long>").select("query_id", "query", F.explode("leaves").alias("leaf"))
-
-    # Leaves are few; their sizes say into how many blocks each is cut.
-    blocks = F.broadcast(placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")))
-    stored_blocks = placed.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
-    asked_blocks = asked.join(blocks, "leaf").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    visits = "query_id long, query array<double>, leaves array<long>"
+    placed.where(queries).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query")).mapInArrow(spread, visits).write.parquet(f"{path}/visits")
+    asked = spark.read.schema(visits).parquet(f"{path}/visits").select("query_id", "query", F.explode("leaves").alias("leaf"))
+    asked_blocks, stored_blocks = in_blocks(asked, placed, BLOCK_ROWS)
 
     def search(questions: pa.Table, answers: pa.Table) -> pa.Table:
         if not len(questions) or not len(answers):
@@ -178,8 +195,9 @@ def nearest_vectors(vectors: DataFrame, queries: Column, k: int = 20, recall: fl
             parts.append(batch_of(FOUND, names, best_of(matrix(part["query"]), names, points, ids, k)))
         return pa.Table.from_batches(parts)
 
-    found = (asked_blocks.select("leaf", "block", "query_id", "query").groupBy("leaf", "block")
-             .cogroup(stored_blocks.select("leaf", "block", "vec_id", "vector").groupBy("leaf", "block")).applyInArrow(search, FOUND_TYPE))
+    task = ["leaf", "query_block", "block"]
+    found = (asked_blocks.select(*task, "query_id", "query").groupBy(*task)
+             .cogroup(stored_blocks.select(*task, "vec_id", "vector").groupBy(*task)).applyInArrow(search, FOUND_TYPE))
     best = found.groupBy("query_id").agg(F.slice(F.array_sort(F.flatten(F.collect_list("found"))), 1, k).alias("found"))
     ranked = best.select("query_id", F.posexplode("found").alias("place", "hit"))
     return ranked.select("query_id", (F.col("place") + 1).alias("rank"), F.col("hit.vec_id").alias("vec_id"), (-F.col("hit.away")).alias("score"))
