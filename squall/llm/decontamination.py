@@ -96,9 +96,9 @@ def proximity_matches(docs: DataFrame, benchmark: DataFrame, slack: int, window:
     return aligned_places(index, passage_keys(items, index, window), slack).join(items, "item").select("doc_id", "item_id", "shift").distinct()
 
 
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``row_key``, which rows without a ``doc_id`` have too and rows that repeat one do not share."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+def row_key(docs: DataFrame) -> Column:
+    """A key that rows without a ``doc_id`` have too and rows that repeat one do not share."""
+    return F.xxhash64(docs.doc_id, docs.text)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -118,7 +118,7 @@ def judged_rows(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame
 
     Should two rows share a key, each is still compared with the passages found for both.
     """
-    docs = with_row_key(docs.select("doc_id", "text"))
+    docs = docs.select("doc_id", "text", row_key(docs).alias("row_key"))
     items = stored(test_items(benchmark), "items")
     index = build_index(docs.select(F.col("row_key").alias("doc_id"), "text"), items)
     places = aligned_places(index, passage_keys(items, index, window)).join(items, "item")
@@ -143,6 +143,5 @@ def judged_rows(docs: DataFrame, benchmark: DataFrame, window: int) -> DataFrame
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` without any passage of ``benchmark``."""
-    found = judged_rows(docs, benchmark, WINDOW_WORDS).where("n_hit > 0").select("doc_id", "row_key")
-    keyed = with_row_key(docs)
-    return keyed.join(found, keyed.doc_id.eqNullSafe(found.doc_id) & (keyed.row_key == found.row_key), "left_anti").select(docs.columns)
+    found = judged_rows(docs, benchmark, WINDOW_WORDS).where("n_hit > 0").select(F.col("doc_id").alias("found_id"), F.col("row_key").alias("found_key"))
+    return docs.join(found, docs.doc_id.eqNullSafe(found.found_id) & (row_key(docs) == found.found_key), "left_anti")

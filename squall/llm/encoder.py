@@ -8,8 +8,8 @@ import struct
 
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words whose ids a worker keeps; the table is emptied when it is full.
-KEPT_WORDS = 600_000
+#: Words whose ids a worker keeps, and how long they may be; the table is emptied when it is full.
+KEPT_WORDS, KEPT_LENGTH = 600_000, 40
 
 
 def packed(ids: list[int]) -> bytes:
@@ -37,13 +37,15 @@ class WordEncoder(dict):
         self.written = str.maketrans({c: in_bytes.pre_tokenize_str(c)[0][0] for c in letters})
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[:-1].isalpha():
+        # Some capitals become a letter and a mark, which the tokenizer joins to the sign after it.
+        if word[-1:] in (".", ",") and word[:-1].lower().isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif self.lowers and self.written and word.isalpha() and word.islower() and max(word) <= "\xff":
             ids = packed([token.id for token in self.tokenizer.model.tokenize(word.translate(self.written))])
         else:
             ids = self.encode_plain(word)
-        self[word] = ids
+        if len(word) <= KEPT_LENGTH:
+            self[word] = ids
         return ids
 
     def encode_plain(self, text: str) -> bytes:

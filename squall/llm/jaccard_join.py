@@ -255,5 +255,5 @@ def keep_one_of_each(docs: DataFrame, threshold: float = 0.8, tolerance: float =
     Of rows that repeat both ``doc_id`` and text one stays, also where the id is null.
     """
     spare = judged_documents(docs, threshold, tolerance).where("spare").select("doc_id", "text_hash")
-    hashed = with_text_hash(docs)
-    return hashed.join(spare, same_document(hashed, spare), "left_anti").dropDuplicates(["doc_id", "text_hash"]).select(docs.columns)
+    same = docs.doc_id.eqNullSafe(spare.doc_id) & (F.xxhash64(docs.text) == spare.text_hash)
+    return docs.join(spare, same, "left_anti").dropDuplicates(["doc_id", "text"])

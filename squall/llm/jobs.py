@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squall.llm import decontamination, jaccard_join, language_id, line_quality, packing, piece_counts, secret_scan, token_store, vector_tree
+from squall.llm import (copy_components, decontamination, jaccard_join, language_id, line_quality, packing, piece_counts, secret_scan, token_store,
+                        vector_codes, vector_tree, whitening)
 from squall.session import work_path
 from squall.sources.tables import read_table
 
@@ -92,3 +93,23 @@ def piece_totals(spark: SparkSession, root: str, tokenizers: str | None = None)
     """Number of unigram pieces of every document."""
     vocabulary = piece_counts.load_vocabulary(tokenizer_file(PIECE_MODEL, tokenizers))
     return piece_counts.count_pieces(read_table(spark, root, "documents"), vocabulary)
+
+
+def near_copy_components(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near copies of every document; the first of each group is kept."""
+    found = copy_components.near_copy_components(read_table(spark, root, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def vector_code_table(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector as 16 codes of a byte, with the error in all and per label."""
+    codes, books = vector_codes.compress_vectors(read_table(spark, root, "embeddings"))
+    by_label = codes.groupBy(F.col("label").alias("same_label")).agg(F.sum("error").alias("label_error"))
+    return codes.join(by_label, codes.label.eqNullSafe(by_label.same_label)).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.sha2(F.lit(books.text()).cast("binary"), 256).alias("codebooks_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Coordinates of every vector on the eight leading components, with unit covariance."""
+    return whitening.whiten_vectors(read_table(spark, root, "embeddings"))

@@ -8,9 +8,11 @@ characters look random enough.
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,10 +28,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 SEPARATOR = re.compile(r":=|=>|[:=]")
-#: What stands before a separator: a name, perhaps quoted, indexed or typed.
-TARGET = re.compile(r"""([A-Za-z_][A-Za-z0-9_.-]*)["'\]]{0,2}(?:\x20*:\x20*[A-Za-z_][A-Za-z0-9_]*)?\x20*\Z""")
+#: What stands before a separator, read backwards: a name, perhaps quoted, indexed or typed.
+TARGET = re.compile(r"""\x20*(?:[A-Za-z0-9_]*[A-Za-z_]\x20*:\x20*)?["'\]]{0,2}([A-Za-z0-9_.-]*[A-Za-z_])""")
 #: Quoted text is read to the closing quote and, where there is none, to the end of the line, in either case only once.
-VALUE = re.compile(r"""[\x20\t]*(?:[rbuf]{0,2}(?P<quote>["'`])(?P<quoted>(?:(?!(?P=quote))[^\\\n]|\\.)*+)(?P=quote)|(?P<name>[A-Za-z_][A-Za-z0-9_.]*)(?=[\x20\t]*(?:[;,)\n]|\Z))|(?P<bare>[^\s"'`;,(){}\[\]]{6,}))""")
+VALUE = re.compile(r"""[\x20\t]*(?:[rbuf]{0,2}(?P<quote>["'`])(?P<quoted>(?:(?!(?P=quote))[^\\\n]|\\.)*+)(?P=quote)|(?P<name>[A-Za-z_][A-Za-z0-9_.]*)(?=[\x20\t]*(?:[;,)\n]|\Z))|(?P<bare>(?=[^\s"'`;,(){}\[\]])))""")
+#: Unquoted values end where such a run does; all that begin in one run share its end.
+RUN = re.compile(r"""[^\s"'`;,(){}\[\]]+""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+")
 
 #: How much a part of a name says about what it holds.
@@ -53,11 +57,14 @@ class Span(NamedTuple):
 
 
 class Literal(NamedTuple):
-    text: str
+    """A place in a text."""
+
     start: int
     end: int
     #: Unquoted and spelt like a name: the value itself, unless a constant has that name.
-    like_name: bool = False
+    name: str | None = None
+    #: Its randomness, where that is known from the run it stands in.
+    randomness: float | None = None
 
 
 def in_order(spans: list[Span]) -> list[Span]:
@@ -74,44 +81,64 @@ def pattern_spans(text: str) -> list[Span]:
     return out + [Span("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def assignments(text: str) -> list[tuple[str, Literal]]:
-    """Names with what they are set to, in order."""
-    out = []
+class Run:
+    """An unbroken run of characters, whose rest is weighed from one start after another.
+
+    Character counts are carried along, so all values of a long query string together cost
+    one pass over it.
+    """
+
+    def __init__(self, text: str, start: int, end: int):
+        self.text, self.start, self.end = text, start, end
+        self.counts = Counter(text[start:end])
+        self.weight = sum(c * math.log2(c) for c in self.counts.values())
+        self.last = [next((i for i in range(end - 1, start - 1, -1) if test(text[i])), -1) for test in (str.islower, str.isupper, str.isdigit)]
+
+    def randomness(self, start: int) -> float:
+        """Bits per character from ``start`` on, more for mixed kinds of characters; 0 for what is too short."""
+        for char in self.text[self.start:start]:
+            n = self.counts[char]
+            self.counts[char] = n - 1
+            self.weight -= n * math.log2(n) - ((n - 1) * math.log2(n - 1) if n > 1 else 0)
+        self.start, n = start, self.end - start
+        if n < 6:
+            return 0.0
+        return round(math.log2(n) - self.weight / n, 9) * (0.5 + 0.25 * sum(last >= start for last in self.last))
+
+
+def assignments(text: str) -> Iterator[tuple[str, Literal]]:
+    """Names with what they are set to, in order. Every character is read a few times at most."""
+    backwards, run = text[::-1], None
     for mark in SEPARATOR.finditer(text):
-        line = text.rfind("\n", max(0, mark.start() - 160), mark.start()) + 1 or max(0, mark.start() - 160)
-        target, value = TARGET.search(text[line:mark.start()]), VALUE.match(text, mark.end())
-        if not target or not value:
+        target = TARGET.match(backwards, len(text) - mark.start())
+        value = target and VALUE.match(text, mark.end())
+        if not value:
+            continue
+        if value["bare"] is None:
+            part = "quoted" if value["name"] is None else "name"
+            yield target[1][::-1], Literal(*value.span(part), value["name"])
             continue
-        part = next(p for p in ("quoted", "name", "bare") if value[p] is not None)
-        out.append((target[1], Literal(value[part], *value.span(part), part == "name")))
-    return out
+        start = value.start("bare")
+        if run is None or start >= run.end:
+            run = Run(text, *RUN.match(text, start).span())
+        if run.end - start >= 6:
+            yield target[1][::-1], Literal(start, run.end, None, run.randomness(start))
 
 
+@functools.lru_cache(maxsize=4096)
 def sensitivity(name: str) -> int:
     parts = [p.lower() for p in NAME_PART.findall(name)]
     return sum(SENSITIVE.get(p, 0) + HARMLESS.get(p, 0) for p in parts)
 
 
-def randomness(literal: str) -> float:
-    """Bits per character, more for mixed kinds of characters; 0 for what is too short."""
-    if len(literal) < 6:
-        return 0.0
-    n = len(literal)
-    bits = -sum(c / n * math.log2(c / n) for c in Counter(literal).values())
-    kinds = sum(any(test(c) for c in literal) for test in (str.islower, str.isupper, str.isdigit))
-    return bits * (0.5 + 0.25 * kinds)
+def randomness(word: str) -> float:
+    return Run(word, 0, len(word)).randomness(0)
 
 
-def is_secret(name: str, literal: str) -> bool:
-    """Whether the name is sensitive and the most random word of the literal is random enough for it."""
+def is_secret(name: str, random: float, in_words: bool) -> bool:
+    """Whether a name is sensitive and the most random word of its literal is random enough for it."""
     likely = sensitivity(name)
-    if likely < 2:
-        return False
-    words = literal.split()
-    if likely >= SURE and len(words) > 1 and len(literal) >= 6:
-        return True
-    most = max(map(randomness, words), default=0.0)
-    return most > 0 and likely + most / 2 >= LEAST_SCORE
+    return likely >= SURE and in_words or likely >= 2 and random > 0 and likely + random / 2 >= LEAST_SCORE
 
 
 def assigned_secrets(text: str) -> list[Span]:
@@ -121,11 +148,18 @@ def assigned_secrets(text: str) -> list[Span]:
     """
     constants: dict[str, Literal] = {}
     found = set()
+
+    @functools.lru_cache(maxsize=None)
+    def weighed(start: int, end: int) -> tuple[float, bool]:
+        """Randomness of the literal's most random word, and whether it has several words."""
+        words = text[start:end].split()
+        return max(map(randomness, words), default=0.0), len(words) > 1 and end - start >= 6
+
     for name, value in assignments(text):
-        literal = constants.get(value.text, value) if value.like_name else value
-        if name not in constants or not literal.like_name:  # what may be a mere name replaces no constant
+        literal = constants.get(value.name, value) if value.name else value
+        if name not in constants or not literal.name:  # what may be a mere name replaces no constant
             constants[name] = literal
-        if is_secret(name, literal.text):
+        if sensitivity(name) >= 2 and is_secret(name, *(weighed(literal.start, literal.end) if literal.randomness is None else (literal.randomness, False))):
             found.add(Span("literal", literal.start, literal.end))
     return list(found)
 

@@ -36,12 +36,15 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of every word in order, and where each text's words begin (one border more than texts)."""
+def hashed_words(texts: list[str], in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word in order, and where each text's words begin (one border more than texts).
+
+    ``in_word`` says of every byte whether it belongs to words; the space must not.
+    """
     encoded = [t.encode("utf-8", "replace") for t in texts]
     data = np.frombuffer(b" ".join([*encoded, b" "]), np.uint8)
     borders = np.cumsum([0] + [len(e) + 1 for e in encoded])
-    inside = IN_WORD[data]
+    inside = in_word[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts, ends = edges[::2], edges[1::2]
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(CODE[LOWER[data]] * powers(BASE, len(data)), dtype=np.uint64)])
@@ -49,13 +52,13 @@ def hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return words, np.searchsorted(starts, borders)
 
 
-def hashed_shingles(texts: list[str], size: int = SHINGLE_WORDS) -> list[np.ndarray]:
+def hashed_shingles(texts: list[str], size: int = SHINGLE_WORDS, in_word: np.ndarray = IN_WORD) -> list[np.ndarray]:
     """The set of word shingles of each text, as sorted distinct hashes.
 
     A text of fewer than ``size`` words has all of them as its one shingle; a text
     without words has none.
     """
-    words, borders = hashed_words(texts)
+    words, borders = hashed_words(texts, in_word)
     n = max(len(words) - size + 1, 0)
     rolled = np.zeros(n, np.uint64)
     for i in range(size):
