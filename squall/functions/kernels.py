@@ -133,6 +133,14 @@ def advect_udf(n_out: int):
     return advect
 
 
+def squared_error_udf():
+    """UDF: mean squared difference of two frames with as many values."""
+    @F.pandas_udf(T.DoubleType())
+    def squared_error(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([float(np.mean((np.asarray(p, np.float64) - np.asarray(q, np.float64)) ** 2)) for p, q in zip(a, b, strict=True)], dtype="float64")
+    return squared_error
+
+
 def structural_similarity(a: np.ndarray, b: np.ndarray, data_range: float, win: int) -> float:
     """Mean structural similarity of two frames over all full ``win x win`` windows."""
     def window_sums(v: np.ndarray) -> np.ndarray:

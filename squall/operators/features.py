@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from squall.functions.kernels import partial_products
+from squall.functions.kernels import partial_products, resize_udf
+from squall.operators.learning import solve_non_negative, summed
 from squall.operators.ordering import scan
 
 FRAME = ["id", "start", "lead"]
@@ -100,6 +103,62 @@ def perceptual_distance(fm: DataFrame, weights: DataFrame | None = None, truth:
     return per_layer.groupBy(*FRAME, "model").agg(F.sum("dl").alias("distance"))
 
 
+def perceptual_distance_map(fm: DataFrame, side: int = 16, truth: str = "truth") -> DataFrame:
+    """Where the perceptual distance of each frame and model arises: ``distance_map``, ``side`` by ``side``, row-major.
+
+    The locations of a layer form a square. Each layer's distances per location are
+    resampled to the common grid and the layers added, so the mean of a map is the
+    frame's distance where ``side`` is a multiple of the layers' sides.
+    """
+    p = _pair_with_truth(fm, truth).select(*FRAME, "model", "layer", "loc", _unit("fm").alias("nm"), _unit("ft").alias("nt"))
+    per_loc = F.aggregate(F.zip_with("nm", "nt", lambda a, b: (a - b) ** 2), F.lit(0.0), lambda acc, v: acc + v)
+    layers = p.select(*FRAME, "model", "layer", "loc", per_loc.alias("e")).groupBy(*FRAME, "model", "layer").agg(
+        F.array_sort(F.collect_list(F.struct("loc", "e"))).alias("at"))
+    own = F.sqrt(F.size("at")).cast("int")
+    maps = layers.select(*FRAME, "model", resize_udf(side)(F.col("at.e"), own, own).alias("map"))
+    blank = F.array_repeat(F.lit(0.0), side * side)
+    return maps.groupBy(*FRAME, "model").agg(F.collect_list("map").alias("maps")).select(
+        *FRAME, "model", F.aggregate("maps", blank, lambda total, m: F.zip_with(total, m, lambda a, b: a + b)).alias("distance_map"))
+
+
+def trial_differences(features: DataFrame, trials: DataFrame) -> DataFrame:
+    """``trial_id, judge, layer, channel, d0, d1``: how far each distortion is from the reference per channel.
+
+    Features are unit-normalised per location and their squared differences averaged over
+    the locations; with weights, they add up to the perceptual distance. Copies count once.
+    """
+    unit = features.dropDuplicates(["trial_id", "layer", "loc"]).select("trial_id", "layer", *[_unit(c).alias(c) for c in ("ref", "f0", "f1")])
+    each = unit.select("trial_id", "layer", F.posexplode(F.arrays_zip("ref", "f0", "f1")).alias("channel", "v"))
+    away = [F.avg((F.col(f"v.f{k}") - F.col("v.ref")) ** 2).alias(f"d{k}") for k in (0, 1)]
+    return each.groupBy("trial_id", "layer", "channel").agg(*away).join(trials.where("judge IS NOT NULL"), "trial_id")
+
+
+def distance_weights(differences: DataFrame) -> list[tuple[int, int, float]]:
+    """``(layer, channel, weight)``, none negative, that best turn differences into the judges' choices.
+
+    The share of judges who chose the second image, less one half, is explained by how much
+    nearer it is to the reference. Trials that lack a channel are left out.
+    """
+    channels = [tuple(r) for r in differences.select("layer", "channel").distinct().orderBy("layer", "channel").collect()]
+    nearer = F.array_sort(F.collect_list(F.struct("layer", "channel", (F.col("d0") - F.col("d1")).alias("v"))))
+    terms = differences.groupBy("trial_id").agg(nearer.alias("at"), F.first("judge").alias("judge")).where(F.size("at") == len(channels))
+
+    def add(batches):
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), len(channels))
+            products = x.T @ np.column_stack([x, np.asarray(batch.column(1)) - 0.5])
+            yield pa.RecordBatch.from_pydict({"sums": pa.array([products.ravel()], pa.list_(pa.float64()))})
+
+    sums = summed(terms.select("at.v", "judge").mapInArrow(add, "sums array<double>"), (len(channels), len(channels) + 1))
+    return [(*at, float(w)) for at, w in zip(channels, solve_non_negative(sums), strict=True)]
+
+
+def weighted_trials(differences: DataFrame, weights: DataFrame) -> DataFrame:
+    """``trial_id, judge, d0, d1`` with the distances that ``weights (layer, channel, weight)`` give."""
+    return differences.join(weights, ["layer", "channel"]).groupBy("trial_id").agg(
+        F.first("judge").alias("judge"), *[F.sum(F.col("weight") * F.col(d)).alias(d) for d in ("d0", "d1")])
+
+
 def two_afc_score(trials: DataFrame, d0: str = "d0", d1: str = "d1", judge: str = "judge",
                   by: Sequence[str] = ("dataset",), ties_as_judge_complement: bool = False) -> DataFrame:
     """Agreement of a distance with two-alternative human choices, per judgement set.

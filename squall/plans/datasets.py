@@ -45,11 +45,16 @@ def _resolved(selection: DataFrame, frames: DataFrame, extra: tuple[str, ...] =
     return f.join(selection.select("id", "file_name", "file_index", "split", *extra), ["file_name", "file_index"])
 
 
-def sized_windows(spark: SparkSession, root: str, starts=NOWCAST_STARTS) -> DataFrame:
-    """Windows of complete radar sequences, with the height and width of their frames."""
+def nowcast_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Frames of the complete radar sequences that windows are cut from, with their split."""
     sel = nowcast_selection(read_table(spark, root, "event_catalog"))
     radar = read_table(spark, root, "raster_frames").where(F.col("channel") == "vil")
-    return cut_windows(fr.complete_frames(_resolved(sel, radar), "id", FRAME_COUNT), list(starts), FRAME_COUNT, N_IN, N_OUT)
+    return fr.complete_frames(_resolved(sel, radar), "id", FRAME_COUNT)
+
+
+def sized_windows(spark: SparkSession, root: str, starts=NOWCAST_STARTS) -> DataFrame:
+    """Windows of complete radar sequences, with the height and width of their frames."""
+    return cut_windows(nowcast_frames(spark, root), list(starts), FRAME_COUNT, N_IN, N_OUT)
 
 
 def nowcast_windows(spark: SparkSession, root: str, starts=NOWCAST_STARTS) -> DataFrame:

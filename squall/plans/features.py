@@ -91,6 +91,11 @@ SELECT id, start, lead, model, sum(dl) AS distance FROM l GROUP BY id, start, le
 """
 
 
+def perceptual_distance_map(spark: SparkSession, root: str) -> DataFrame:
+    """Where in each forecast frame the perceptual distance arises, on the radar grid."""
+    return ft.perceptual_distance_map(_fm(spark, root))
+
+
 def distance_by_lead(spark: SparkSession, root: str) -> DataFrame:
     """Mean perceptual distance per model and lead; every frame weighs the same."""
     d = ft.perceptual_distance(_fm(spark, root))

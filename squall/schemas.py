@@ -209,6 +209,17 @@ AFC_TRIALS = T.StructType(
     ]
 )
 
+AFC_FEATURES = T.StructType(
+    [
+        T.StructField("trial_id", T.LongType()),
+        T.StructField("layer", T.IntegerType()),
+        T.StructField("loc", T.IntegerType()),
+        T.StructField("ref", T.ArrayType(T.FloatType())),
+        T.StructField("f0", T.ArrayType(T.FloatType())),
+        T.StructField("f1", T.ArrayType(T.FloatType())),
+    ]
+)
+
 JND_PAIRS = T.StructType(
     [
         T.StructField("pair_id", T.LongType()),
@@ -240,6 +251,7 @@ TABLES = {
     "feature_maps": FEATURE_MAPS,
     "latent_codes": LATENT_CODES,
     "afc_trials": AFC_TRIALS,
+    "afc_features": AFC_FEATURES,
     "jnd_pairs": JND_PAIRS,
     "sensor_channels": SENSOR_CHANNELS,
 }
