@@ -90,6 +90,17 @@ def sequences(frames: DataFrame, channel: str = "vil", n_frames: int | None = FR
     return df.where(keep).drop("_copy", "_single", "_covered")
 
 
+def one_payload_frames(frames: DataFrame, channel: str = "vil") -> DataFrame:
+    """The frames of :func:`sequences` of any length, partitioned by ``(id, t)`` for a join on both.
+
+    Which events have one payload is found without their pixels, so whole frames cross the
+    network once, on their way to that join.
+    """
+    df = frames.where((F.col("channel") == channel) & full_pixels())
+    single = df.groupBy("id").agg(F.min("file_name") == F.max("file_name"), F.min("file_index") == F.max("file_index")).toDF("id", "a", "b")
+    return df.join(single.where("a AND b").select("id"), "id", "left_semi").repartition("id", "t").dropDuplicates(["id", "t"])
+
+
 def select_frames(frames: DataFrame, start: int = 13, stop: int = 25, step: int = 3,
                   channel: str | None = "vil", indices: Iterable[int] | None = None) -> DataFrame:
     """Every ``step``-th frame in ``[start, stop)``, or an explicit list of frames.

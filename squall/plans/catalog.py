@@ -19,6 +19,7 @@ from squall.operators.sequence import unwrap_time
 from squall.schemas import CATALOG, CHANNELS, ENRICHED, FRAME_COUNT, TRAIN_CUTOFF
 from squall.session import work_path
 from squall.sources import catalog_files as cf
+from squall.sources.records import plain_value, read_records, typed_records
 from squall.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -397,15 +398,19 @@ FROM ({_PROJ_SQL})
 """
 
 
-def lightning_geometry(spark: SparkSession, root: str) -> DataFrame:
-    """Projection of each event's lightning grid, from its least lightning catalog row."""
-    lght = _catalog(spark, root).where(F.col("img_type") == "lght")
+def channel_geometry(spark: SparkSession, root: str, channel: str) -> DataFrame:
+    """Projection and grid of each event in one channel, from its least catalog row of that channel."""
+    rows = _catalog(spark, root).where(F.col("img_type") == channel)
     first = cat.first_rows(
-        lght.select("id", "file_name", "file_index", "proj", "llcrnrlat", "llcrnrlon", "size_x", "size_y",
+        rows.select("id", "file_name", "file_index", "proj", "llcrnrlat", "llcrnrlon", "size_x", "size_y",
                     "height_m", "width_m"),
         order=["file_name", "file_index"])
     return _projection(first).select("id", "lat_0", "lon_0", "radius", "pixel_w", "pixel_h", "x0", "y0",
-                                     "size_x", "size_y")
+                                     "size_x", "size_y", "height_m", "width_m")
+
+
+def lightning_geometry(spark: SparkSession, root: str) -> DataFrame:
+    return channel_geometry(spark, root, "lght")
 
 
 def _distinct_flashes(spark, root):
@@ -483,3 +488,22 @@ SELECT g.id, f.y::INTEGER AS y, f.x::INTEGER AS x, {_GLAT} AS lat, {_GLON} AS lo
 FROM ({_LGHT_GEOM_SQL}) g,
      LATERAL (SELECT ys.y, xs.x FROM range(g.size_y) ys(y), range(g.size_x) xs(x)) f
 """
+
+
+# ------------------------------------------------------------------ deliveries
+
+def reject_catalog_lines(spark: SparkSession, delivery: str, out: str | None = None) -> DataFrame:
+    """Read a catalog delivery as text, keep its whole records and return the others with a reason.
+
+    Writes the typed catalog of all records of 21 fields to ``kept`` and what it sets aside to
+    ``rejected``, both below ``out``. Returns of each rejected record the values of its first
+    four fields, the number of its fields and why it was rejected.
+    """
+    out = out or work_path(spark, "catalog_delivery")
+    kept, rejected = typed_records(read_records(spark, delivery), CATALOG)
+    kept.write.mode("overwrite").parquet(f"{out}/kept")
+    first = [plain_value(F.get("fields", F.lit(i))).try_cast(CATALOG[name].dataType).alias(name)
+             for i, name in enumerate(("id", "file_name", "file_index", "img_type"))]
+    rejected = rejected.select(*first, "n_fields", "reason", F.array_join("fields", ",").alias("record"))
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    return spark.read.schema(rejected.schema).parquet(f"{out}/rejected").drop("record")

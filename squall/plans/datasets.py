@@ -94,6 +94,39 @@ FROM j JOIN ok USING (id) JOIN w ON w.t = j.t
 """
 
 
+def nowcast_exclusions(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the radar training set uses each catalogued event and, if not, the first reason why.
+
+    ``n_frames`` counts the frames with all their pixels, where one clean radar row names a payload.
+    """
+    clean = (F.col("img_type") == "vil") & (F.col("pct_missing") == 0)
+    rows = read_table(spark, root, "event_catalog").groupBy("id").agg(
+        F.count_if(F.col("img_type") == "vil").alias("radar"), F.count_if(clean).alias("clean"),
+        F.first(F.when(clean, F.struct("file_name", "file_index")), ignorenulls=True).alias("payload"))
+    rows = rows.select("id", "radar", "clean", F.when(F.col("clean") == 1, F.col("payload.file_name")).alias("file_name"),
+                       F.when(F.col("clean") == 1, F.col("payload.file_index")).alias("file_index"))
+    # A bit per frame number, so that copies count once and only the payload's key and one number are shuffled.
+    full = F.when(fr.full_pixels() & F.col("t").between(0, FRAME_COUNT - 1), F.expr("shiftleft(1L, t)")).otherwise(F.lit(0).cast("long"))
+    stored = read_table(spark, root, "raster_frames").groupBy("file_name", "file_index").agg(F.bit_count(F.bit_or(full)).alias("full"))
+    found = rows.join(stored, ["file_name", "file_index"], "left")
+    status = (F.when(F.col("radar") == 0, "no_radar").when(F.col("clean") == 0, "missing_pixels").when(F.col("clean") > 1, "repeated")
+              .when(F.col("full").isNull(), "no_frames").when(F.col("full") < FRAME_COUNT, "incomplete").otherwise("used"))
+    return found.select("id", status.alias("status"), F.when(F.col("clean") == 1, F.coalesce("full", F.lit(0))).cast("int").alias("n_frames"))
+
+
+NOWCAST_EXCLUSIONS_SQL = """
+WITH c AS (SELECT DISTINCT id FROM event_catalog),
+r AS (SELECT id, count(*) AS n FROM event_catalog WHERE img_type = 'vil' GROUP BY id),
+k AS (SELECT id, count(*) AS n, min(file_name) AS file_name, min(file_index) AS file_index
+      FROM event_catalog WHERE img_type = 'vil' AND pct_missing = 0 GROUP BY id),
+f AS (SELECT file_name, file_index, count(DISTINCT t) FILTER (WHERE t BETWEEN 0 AND 48 AND len(pixels) = h * w) AS n FROM raster_frames GROUP BY ALL)
+SELECT c.id, CASE WHEN r.n IS NULL THEN 'no_radar' WHEN k.n IS NULL THEN 'missing_pixels' WHEN k.n > 1 THEN 'repeated'
+                  WHEN f.n IS NULL THEN 'no_frames' WHEN f.n < 49 THEN 'incomplete' ELSE 'used' END AS status,
+       CASE WHEN k.n = 1 THEN coalesce(f.n, 0)::INTEGER END AS n_frames
+FROM c LEFT JOIN r USING (id) LEFT JOIN k USING (id) LEFT JOIN f ON k.n = 1 AND f.file_name = k.file_name AND f.file_index = k.file_index
+"""
+
+
 def dataset_counts(spark: SparkSession, root: str, batch_size: int = 8, cap: int | None = None) -> DataFrame:
     """Events, catalog rows and full batches of the radar-window selection, per split."""
     sel = nowcast_selection(read_table(spark, root, "event_catalog"))

@@ -4,11 +4,16 @@ the points table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.operators import flashes as fl
+from squall.operators import frames as fr
 from squall.session import work_path
+from squall.plans.models import _OBS_SQL
+from squall.schemas import LIGHTNING_GRID
 from squall.sources.ingest import ingest_points
 from squall.sources.tables import read_table
 
@@ -101,3 +106,44 @@ FROM flash_points WHERE t_sec IS NOT NULL
 FLASH_TOTALS_SQL = f"""
 SELECT id, t, sum(n)::BIGINT AS n_flashes, count(*)::BIGINT AS n_cells FROM ({GRID_FLASHES_SQL}) GROUP BY id, t
 """
+
+
+def flash_radar_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of flash counts and radar values over the cells of each observed radar frame.
+
+    Frames with many flashes where radar sees nothing, or the reverse, would mislead a model
+    that learns radar from lightning. Cells without flashes count as zero, but only sums
+    over the others are formed. ``corr`` is null where either is the same everywhere.
+    """
+    lit = read_table(spark, root, "event_catalog").where("img_type = 'lght'").select("id").distinct()
+    radar = fr.one_payload_frames(read_table(spark, root, "raster_frames").join(lit, "id", "left_semi")).select("id", "t", "h", "w", "pixels")
+    flashes = fl.clip_points(_points(spark, root).join(lit, "id", "left_semi").where("t_sec IS NOT NULL")).distinct()
+    # The place of a flash is kept exact until the size of its radar frame is known.
+    sizes = read_table(spark, root, "raster_frames").where((F.col("channel") == "vil") & fr.full_pixels()).select("id", "t", "h", "w").distinct()
+    placed = flashes.select("id", fl.flash_frame(early="drop").alias("t"), "x", "y").join(sizes, ["id", "t"])
+    cell = F.floor(F.col("y") * F.col("h") / LIGHTNING_GRID) * F.col("w") + F.floor(F.col("x") * F.col("w") / LIGHTNING_GRID)
+    counts = placed.groupBy("id", "t", "h", "w", cell.cast("int").alias("cell")).agg(F.count("*").alias("n"))
+    counts = counts.groupBy("id", "t", "h", "w").agg(F.collect_list(F.struct("cell", "n")).alias("cells"))
+
+    def total(values: str, term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(values, F.lit(0).cast("long"), lambda sum_, v: sum_ + term(v))
+
+    both = radar.join(counts, ["id", "t", "h", "w"], "left").withColumn("cells", F.coalesce("cells", F.array().cast("array<struct<cell: int, n: bigint>>")))
+    sums = both.select(
+        "id", "t", (F.col("h") * F.col("w")).cast("long").alias("k"), total("cells", lambda c: c["n"]).alias("f"), total("cells", lambda c: c["n"] * c["n"]).alias("ff"),
+        total("pixels", lambda p: p.cast("long")).alias("r"), total("pixels", lambda p: p.cast("long") * p).alias("rr"),
+        total("cells", lambda c: c["n"] * F.get("pixels", c["cell"])).alias("fr"))
+    spread = (F.col("k") * F.col("ff") - F.col("f") * F.col("f")).cast("double") * (F.col("k") * F.col("rr") - F.col("r") * F.col("r"))
+    corr = F.when(spread > 0, (F.col("k") * F.col("fr") - F.col("f") * F.col("r")) / F.sqrt(spread))
+    return sums.select("id", F.col("t").cast("int"), F.col("f").alias("n_flashes"), corr.alias("corr"))
+
+
+FLASH_RADAR_AGREEMENT_SQL = f"""
+WITH o AS (SELECT * FROM ({_OBS_SQL}) WHERE id IN (SELECT id FROM event_catalog WHERE img_type = 'lght')),
+c AS (SELECT id, t, h, w, unnest(pixels) AS r, generate_subscripts(pixels, 1) - 1 AS cell FROM o),
+p AS (SELECT id, least(floor((t_sec + 7200) / 300), 48) AS t, x, y FROM (SELECT DISTINCT * FROM flash_points)
+      WHERE t_sec >= -7200 AND x >= 0 AND x < 48 AND y >= 0 AND y < 48),
+n AS (SELECT o.id, o.t, floor(y * h / 48) * w + floor(x * w / 48) AS cell, count(*) AS n FROM p JOIN o ON o.id = p.id AND o.t = p.t GROUP BY ALL),
+a AS (SELECT c.id, c.t, c.r, coalesce(n.n, 0) AS n FROM c LEFT JOIN n ON n.id = c.id AND n.t = c.t AND n.cell = c.cell)
+SELECT id, t, sum(n)::BIGINT AS n_flashes, CASE WHEN min(n) < max(n) AND min(r) < max(r) THEN corr(n, r) END AS corr FROM a GROUP BY id, t
+"""

@@ -10,6 +10,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -272,6 +274,57 @@ def forecast_skill_report(spark: SparkSession, root: str, thresholds: Sequence[f
     return vf.contingency_scores(long).select("model", "lead", "threshold", *COUNTS, *SCORES, "mae")
 
 
+def persistence_counts_at(frames: DataFrame, starts: Sequence[int], threshold: float) -> DataFrame:
+    """``id, lead`` and counts of the last input frames of the windows at ``starts``, held against what followed.
+
+    ``frames`` are those of :func:`observed`. The frames of an event meet in one task as
+    they are; only counts leave it.
+    """
+    def count(event: pa.Table) -> pa.Table:
+        at = {t: (h, w, np.asarray(event["pixels"][i].values, np.float64) >= threshold)
+              for i, (t, h, w) in enumerate(zip(*(event[c].to_pylist() for c in ("t", "h", "w")), strict=True))}
+        out = []
+        for lead in range(1, N_OUT + 1):
+            pairs = [(at[s], at[s + lead]) for s in (start + N_IN - 1 for start in starts) if s in at and s + lead in at and at[s][:2] == at[s + lead][:2]]
+            if pairs:
+                out.append((event["id"][0].as_py(), lead, *(sum(int(np.count_nonzero((p == f) & (t == s))) for (_, _, p), (_, _, t) in pairs)
+                                                            for f, s in ((True, True), (False, True), (True, False), (False, False)))))
+        names = ["id", "lead", *COUNTS]
+        return pa.Table.from_pylist([dict(zip(names, row, strict=True)) for row in out],
+                                    pa.schema([("id", pa.string()), ("lead", pa.int32()), *[(c, pa.int64()) for c in COUNTS]]))
+
+    schema = "id string, lead int, " + ", ".join(f"{c} long" for c in COUNTS)
+    return frames.select("id", "t", "h", "w", "pixels").groupBy("id").applyInArrow(count, schema)
+
+
+def skill_by_month(spark: SparkSession, root: str, threshold: float = EVENT_THRESHOLD, starts: Sequence[int] = (0, 12, 24)) -> DataFrame:
+    """Contingency scores of persistence and every stored model per calendar month of the event, model and lead."""
+    months = read_table(spark, root, "event_catalog").groupBy("id").agg(F.trunc(F.min("time_utc"), "month").alias("month"))
+    stored = vf.contingency_counts(stored_pairs(spark, root), ["id", "model", "lead"], threshold).where(" + ".join(COUNTS) + " > 0")
+    radar = fr.sequences(read_table(spark, root, "raster_frames"), "vil", n_frames=None)
+    still = persistence_counts_at(radar, starts, threshold).withColumn("model", F.lit("persistence"))
+    counts = stored.unionByName(still).join(months, "id").groupBy("month", "model", "lead").agg(
+        F.count_distinct("id").alias("n_events"), *[F.sum(c).cast("long").alias(c) for c in COUNTS])
+    return vf.contingency_scores(counts).select("month", "model", "lead", "n_events", *COUNTS, *SCORES)
+
+
+SKILL_BY_MONTH_SQL = f"""
+WITH o AS ({_OBS_SQL}),
+m AS (SELECT id, CAST(date_trunc('month', min(time_utc)) AS DATE) AS month FROM event_catalog GROUP BY id),
+p AS (SELECT a.id, 'persistence' AS model, (b.t - a.t)::INTEGER AS lead, unnest(a.pixels)::DOUBLE AS pred, unnest(b.pixels)::DOUBLE AS truth
+      FROM o a JOIN o b ON a.id = b.id AND b.t - a.t BETWEEN 1 AND 12 AND a.h = b.h AND a.w = b.w WHERE a.t IN (12, 24, 36)
+      UNION ALL SELECT id, model, lead, pred, truth FROM ({PAIR_TRUTH_PRED_SQL}) WHERE NOT isnan(truth) AND NOT isnan(pred)),
+c AS (SELECT month, model, lead, count(DISTINCT id)::BIGINT AS n_events, (count(*) FILTER (WHERE truth >= 74 AND pred >= 74))::BIGINT AS hits,
+             (count(*) FILTER (WHERE truth >= 74 AND pred < 74))::BIGINT AS misses, (count(*) FILTER (WHERE truth < 74 AND pred >= 74))::BIGINT AS false_alarms,
+             (count(*) FILTER (WHERE truth < 74 AND pred < 74))::BIGINT AS correct_rejections FROM p JOIN m USING (id) GROUP BY month, model, lead)
+SELECT *, CASE WHEN hits + misses > 0 THEN hits / (hits + misses) ELSE 1.0 END AS pod,
+  CASE WHEN hits + false_alarms > 0 THEN false_alarms / (hits + false_alarms) ELSE 0.0 END AS far,
+  CASE WHEN hits + misses + false_alarms > 0 THEN hits / (hits + misses + false_alarms) ELSE 1.0 END AS csi,
+  CASE WHEN hits + misses > 0 THEN (hits + false_alarms) / (hits + misses) ELSE 1.0 END AS bias
+FROM c
+"""
+
+
 def dssim_by_frame(spark: SparkSession, root: str) -> DataFrame:
     """Structural dissimilarity of each stored forecast frame against its observed frame."""
     fc = read_table(spark, root, "model_forecasts").dropDuplicates(KEY)
