@@ -24,6 +24,10 @@ from squall.sources.samples import is_folder, path_exists
 from squall.sources.tables import read_table, table_path
 
 CATALOG_KEY = ["id", "img_type", "file_name", "file_index"]
+#: Batches after which the catalog is merged, and the folder for that, which readers of the batches skip.
+MERGED_BATCHES, SNAPSHOT = 10, "_snapshot"
+#: Parts of the flash totals by event; a batch rewrites only those of its events.
+TOTAL_PARTS = 64
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
@@ -55,17 +59,32 @@ def upsert_catalog_batch(batch: DataFrame, epoch: int, target: str) -> None:
     """Store one batch, one row per key, in the partition of its epoch.
 
     Rows of earlier batches are never rewritten, so a stop at any moment loses none of
-    them, and a replayed batch replaces only itself.
+    them, and a replayed batch replaces only itself. Every ``MERGED_BATCHES`` batches the
+    table is also written as one snapshot, so readers need only the batches after it. Two
+    snapshots take turns: the older one is replaced while the newer one is in use.
     """
     fresh = batch.dropDuplicates(CATALOG_KEY).withColumn("epoch", F.lit(epoch).cast("long"))
     _overwrite_partitions(fresh, target, ["epoch"])
+    turn, rest = divmod(epoch + 1, MERGED_BATCHES)
+    if not rest:
+        merged = current_catalog(batch.sparkSession, target, epoch).withColumns({"epoch": F.lit(epoch).cast("long"), "turn": F.lit(turn % 2)})
+        _overwrite_partitions(merged, f"{target}/{SNAPSHOT}", ["turn"])
 
 
-def current_catalog(spark: SparkSession, target: str) -> DataFrame:
-    """The catalog stored at ``target``: of each key the row of the latest batch. Null key parts count as equal."""
+def current_catalog(spark: SparkSession, target: str, merging: int | None = None) -> DataFrame:
+    """The catalog stored at ``target``: of each key the row of the latest batch. Null key parts count as equal.
+
+    While batch ``merging`` is merged into a snapshot, only older snapshots are read.
+    """
     if not path_exists(spark, target):
         return spark.createDataFrame([], CATALOG)
-    stored = spark.read.schema(T.StructType([*CATALOG.fields, T.StructField("epoch", T.LongType())])).parquet(target)
+    numbered = T.StructType([*CATALOG.fields, T.StructField("epoch", T.LongType())])
+    stored = spark.read.schema(numbered).parquet(target)
+    if path_exists(spark, f"{target}/{SNAPSHOT}"):
+        merged = spark.read.schema(numbered.add("turn", T.IntegerType())).parquet(f"{target}/{SNAPSHOT}").drop("turn")
+        last = merged.where("true" if merging is None else F.col("epoch") < merging).agg(F.max("epoch")).first()[0]
+        if last is not None:
+            stored = stored.where(F.col("epoch") > last).unionByName(merged.where(F.col("epoch") == last))
     latest = stored.groupBy(*CATALOG_KEY).agg(F.max_by(F.struct(*CATALOG.fieldNames()), "epoch").alias("row"))
     return latest.select("row.*")
 
@@ -89,35 +108,52 @@ def catalog_upsert_stream(spark: SparkSession, root: str, target: str | None = N
 
 def flash_grid_stream(spark: SparkSession, root: str, target: str | None = None,
                       checkpoint: str | None = None, max_files: int = 1) -> DataFrame:
-    """Per-event, per-frame flash totals kept current as flashes arrive, in any order.
+    """Per-event, per-frame flash totals ``(id, t, n_flashes, n_cells)`` kept current as flashes arrive, in any order.
+
+    Below ``target`` lie the table ``totals``, which every batch brings up to date, and what that takes:
 
-    The flashes seen so far are stored by epoch and arrival day. Repeats share their
-    arrival time, so a batch is compared only with the days that it touches, however
-    long ago they were. A replayed batch ignores what it wrote before and replaces it.
+    - ``flashes`` seen so far, by batch and arrival day. Repeats share their arrival time, so a
+      batch is compared only with the days that it touches, however long ago they were.
+    - ``cells``, the new flashes of each batch per grid cell. The totals of the events in a batch
+      are added up from them anew, so a replayed batch counts nothing twice.
     """
-    target = target or work_path(spark, "flash_cells")
+    target = target or work_path(spark, "flash_totals")
     checkpoint = checkpoint or work_path(spark, "flash_stream_ck")
     columns = FLASH_POINTS.fieldNames()
-    stored = T.StructType([*FLASH_POINTS, T.StructField("epoch", T.LongType()), T.StructField("day", T.DateType())])
+    seen_type = T.StructType([*FLASH_POINTS, T.StructField("epoch", T.LongType()), T.StructField("day", T.DateType())])
 
     def handle(batch: DataFrame, epoch: int) -> None:
         fresh = batch.where(F.col("t_sec").isNotNull()).select(*columns, F.to_date("received_utc").alias("day")).dropDuplicates(columns)
-        if path_exists(spark, target):
+        if path_exists(spark, f"{target}/flashes"):
             days = [r.day for r in fresh.select("day").distinct().collect()]
-            seen = spark.read.schema(stored).parquet(target).where((F.col("epoch") < epoch) & F.col("day").isin(days))
+            seen = spark.read.schema(seen_type).parquet(f"{target}/flashes").where((F.col("epoch") < epoch) & F.col("day").isin(days))
             fresh = fresh.join(seen.select(*columns), columns, "left_anti")
-        _overwrite_partitions(fresh.withColumn("epoch", F.lit(epoch).cast("long")), target, ["epoch", "day"])
+        number = F.lit(epoch).cast("long").alias("epoch")
+        _overwrite_partitions(fresh.select("*", number), f"{target}/flashes", ["epoch", "day"])
+        stored = spark.read.schema(seen_type).parquet(f"{target}/flashes").where(F.col("epoch") == epoch)
+        cells = flash_cells(stored).select("*", number, F.pmod(F.xxhash64("id"), F.lit(TOTAL_PARTS)).cast("int").alias("part"))
+        _overwrite_partitions(cells, f"{target}/cells", ["epoch", "part"])
+        known = spark.read.schema(cells.schema).parquet(f"{target}/cells").where(F.col("epoch") <= epoch)
+        parts = [r.part for r in known.where(F.col("epoch") == epoch).select("part").distinct().collect()]
+        _overwrite_partitions(cell_totals(known.where(F.col("part").isin(parts)), "part"), f"{target}/totals", ["part"])
 
     _run(stream_table(spark, root, "flash_points", max_files), handle, checkpoint)
-    return flash_totals(spark.read.schema(stored).parquet(target))
+    totals = "id string, t int, n_flashes long, n_cells long"
+    if not path_exists(spark, f"{target}/totals"):
+        return spark.createDataFrame([], totals)
+    return spark.read.schema(totals).parquet(f"{target}/totals").select("id", "t", "n_flashes", "n_cells")
 
 
-def flash_totals(flashes: DataFrame) -> DataFrame:
-    """Totals of distinct flashes: ``(id, t, n_flashes, n_cells)``."""
-    cells = fl.clip_points(flashes).groupBy(
+def flash_cells(flashes: DataFrame) -> DataFrame:
+    """Number of flashes per event, frame and grid cell: ``(id, t, y, x, n)``."""
+    return fl.clip_points(flashes).groupBy(
         "id", fl.flash_frame("t_sec").alias("t"), F.floor("y").cast("int").alias("y"), F.floor("x").cast("int").alias("x")).agg(F.count("*").alias("n"))
-    return cells.groupBy("id", "t").agg(F.sum("n").cast("long").alias("n_flashes"),
-                                        F.count(F.lit(1)).alias("n_cells"))
+
+
+def cell_totals(cells: DataFrame, *also: str) -> DataFrame:
+    """Flashes and different cells per event and frame; a cell may have several rows."""
+    once = cells.groupBy("id", "t", "y", "x", *also).agg(F.sum("n").alias("n"))
+    return once.groupBy("id", "t", *also).agg(F.sum("n").alias("n_flashes"), F.count("*").alias("n_cells"))
 
 
 # ------------------------------------------------------------------ forecast scores
@@ -142,7 +178,7 @@ def forecast_scores_stream(spark: SparkSession, root: str, target: str | None =
     def handle(batch: DataFrame, epoch: int) -> None:
         fresh = batch.dropDuplicates(FORECAST_KEY)
         if path_exists(spark, keys_path):
-            seen = spark.read.parquet(keys_path).where(F.col("epoch") < epoch).select(*FORECAST_KEY)
+            seen = spark.read.schema(batch.select(*FORECAST_KEY).schema.add("epoch", "long")).parquet(keys_path).where(F.col("epoch") < epoch).select(*FORECAST_KEY)
             fresh = fresh.join(seen, FORECAST_KEY, "left_anti")
         fresh = fresh.checkpoint(eager=True)
         _overwrite_partitions(fresh.select(*FORECAST_KEY).withColumn("epoch", F.lit(epoch)), keys_path, ["epoch"])
@@ -157,8 +193,10 @@ def forecast_scores_stream(spark: SparkSession, root: str, target: str | None =
 
 
 def forecast_scores(spark: SparkSession, counts_path: str) -> DataFrame:
-    """Counts summed over epochs, with the threat score (1 when nothing was forecast or seen)."""
-    c = spark.read.parquet(counts_path).groupBy("model", "lead").agg(
-        *[F.sum(n).cast("long").alias(n) for n in ("hits", "misses", "false_alarms", "correct_rejections")])
+    """Counts summed over epochs, with the threat score (1 when nothing was forecast or seen); no rows before any forecast was scored."""
+    names = ["hits", "misses", "false_alarms", "correct_rejections"]
+    stored = "model string, lead int, epoch long, " + ", ".join(f"{n} long" for n in names)
+    counts = spark.read.schema(stored).parquet(counts_path) if path_exists(spark, counts_path) else spark.createDataFrame([], stored)
+    c = counts.groupBy("model", "lead").agg(*[F.sum(n).cast("long").alias(n) for n in names])
     return vf.contingency_scores(c).select("model", "lead", "hits", "misses", "false_alarms",
                                            "correct_rejections", "csi")

@@ -63,3 +63,41 @@ def test_flash_stream_over_part_files_in_any_order(spark, odd, tmp_path):
     sql = f"""SELECT id, t, sum(n)::BIGINT AS n_flashes, count(*)::BIGINT AS n_cells
               FROM ({L.GRID_FLASHES_SQL}) GROUP BY id, t"""
     assert_same(out, sql, odd)
+
+
+def test_catalog_snapshots_hold_the_latest_rows(spark, small, tmp_path, monkeypatch):
+    monkeypatch.setattr(S, "MERGED_BATCHES", 2)
+    catalog, target = spark.read.parquet(f"{small}/event_catalog.parquet").dropDuplicates(S.CATALOG_KEY), str(tmp_path / "t")
+    channels = [r.img_type for r in catalog.select("img_type").distinct().orderBy("img_type").collect()]
+    expected = catalog.limit(0)
+    for epoch, channel in enumerate([*channels, channels[0]]):
+        batch = catalog.where(F.col("img_type") == channel).withColumn("data_max", F.lit(float(epoch)))
+        S.upsert_catalog_batch(batch, epoch, target)
+        S.upsert_catalog_batch(batch, epoch, target)  # a replay after a stop
+        expected = expected.where(F.col("img_type") != channel).unionByName(batch)
+        now = S.current_catalog(spark, target)
+        assert now.count() == expected.count() and now.exceptAll(expected).isEmpty()
+    merged = spark.read.parquet(f"{target}/{S.SNAPSHOT}")
+    assert {r.epoch for r in merged.select("epoch").distinct().collect()} == {3, 5}
+
+
+def test_flash_totals_are_current_after_every_batch(spark, odd, tmp_path):
+    flashes, folder = spark.read.parquet(f"{odd}/flash_points.parquet"), str(tmp_path / "in" / "flash_points.parquet")
+    sql = f"SELECT id, t, sum(n)::BIGINT AS n_flashes, count(*)::BIGINT AS n_cells FROM ({L.GRID_FLASHES_SQL}) GROUP BY id, t"
+    for part in range(3):
+        flashes.where(F.pmod(F.xxhash64("lat", "x"), F.lit(3)) <= part).coalesce(1).write.mode("append").parquet(folder)
+        S.flash_grid_stream(spark, str(tmp_path / "in"), str(tmp_path / "t"), str(tmp_path / "ck"))
+        sofar = str(tmp_path / f"sofar{part}")
+        spark.read.parquet(folder).coalesce(1).write.parquet(sofar)
+        totals = spark.read.parquet(str(tmp_path / "t" / "totals")).drop("part")
+        assert_same(totals, sql.replace("flash_points", f"read_parquet('{sofar}/*.parquet')"), odd)
+
+
+def test_streams_without_rows_or_matches(spark, small, tmp_path):
+    for name in ("flash_points", "model_forecasts", "raster_frames"):
+        spark.read.parquet(f"{small}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/none/{name}.parquet")
+    assert S.forecast_scores_stream(spark, f"{tmp_path}/none").count() == 0
+    assert S.flash_grid_stream(spark, f"{tmp_path}/none").count() == 0
+    spark.read.parquet(f"{small}/model_forecasts.parquet").repartition(2).write.parquet(f"{tmp_path}/unseen/model_forecasts.parquet")
+    spark.read.parquet(f"{small}/raster_frames.parquet").limit(0).write.parquet(f"{tmp_path}/unseen/raster_frames.parquet")
+    assert S.forecast_scores_stream(spark, f"{tmp_path}/unseen").count() == 0
