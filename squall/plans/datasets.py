@@ -8,7 +8,7 @@ regrouped by window.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squall.functions.columns import zscore_pixels
@@ -21,7 +21,7 @@ from squall.operators import sampling as sm
 from squall.operators.sequence import cut_windows, persistence_forecast as persist
 from squall.schemas import FRAME_COUNT, LIGHTNING_GRID, N_IN, N_OUT, ZSCORE
 from squall.session import work_path
-from squall.sources.samples import append_chunks
+from squall.sources.samples import append_chunks, chunk_count
 from squall.sources.tables import read_table
 
 NOWCAST_STARTS = (0, 12, 24)
@@ -45,29 +45,34 @@ def _resolved(selection: DataFrame, frames: DataFrame, extra: tuple[str, ...] =
     return f.join(selection.select("id", "file_name", "file_index", "split", *extra), ["file_name", "file_index"])
 
 
-def nowcast_frames(spark: SparkSession, root: str) -> DataFrame:
-    """Frames of the complete radar sequences that windows are cut from, with their split."""
-    sel = nowcast_selection(read_table(spark, root, "event_catalog"))
+def in_chunk(chunk: int | None, n_chunks: int) -> Column:
+    """Whether an event belongs to a chunk of the data; every event does without one."""
+    return F.lit(True) if chunk is None else F.pmod(F.xxhash64("id"), F.lit(n_chunks)) == chunk
+
+
+def nowcast_frames(spark: SparkSession, root: str, chunk: int | None = None, n_chunks: int = 1) -> DataFrame:
+    """Frames of the complete radar sequences that windows are cut from, with their split; of all events or one chunk of them."""
+    sel = nowcast_selection(read_table(spark, root, "event_catalog")).where(in_chunk(chunk, n_chunks))
     radar = read_table(spark, root, "raster_frames").where(F.col("channel") == "vil")
     return fr.complete_frames(_resolved(sel, radar), "id", FRAME_COUNT)
 
 
-def sized_windows(spark: SparkSession, root: str, starts=NOWCAST_STARTS) -> DataFrame:
+def sized_windows(spark: SparkSession, root: str, starts=NOWCAST_STARTS, chunk: int | None = None, n_chunks: int = 1) -> DataFrame:
     """Windows of complete radar sequences, with the height and width of their frames."""
-    return cut_windows(nowcast_frames(spark, root), list(starts), FRAME_COUNT, N_IN, N_OUT)
+    return cut_windows(nowcast_frames(spark, root, chunk, n_chunks), list(starts), FRAME_COUNT, N_IN, N_OUT)
 
 
-def nowcast_windows(spark: SparkSession, root: str, starts=NOWCAST_STARTS) -> DataFrame:
+def nowcast_windows(spark: SparkSession, root: str, starts=NOWCAST_STARTS, chunk: int | None = None, n_chunks: int = 1) -> DataFrame:
     """``(split, id, start, role, step, t, pixels)`` windows of complete radar sequences."""
-    return sized_windows(spark, root, starts).select("split", "id", "start", "role", "step", F.col("t").cast("int"),
+    return sized_windows(spark, root, starts, chunk, n_chunks).select("split", "id", "start", "role", "step", F.col("t").cast("int"),
                           F.col("pixels").cast("array<float>").alias("pixels"))
 
 
-def nowcast_dataset(spark: SparkSession, root: str, out: str | None = None, n_chunks: int = 20) -> DataFrame:
-    """Train and test radar windows, written apart by split and role in bounded chunks."""
+def nowcast_dataset(spark: SparkSession, root: str, out: str | None = None, n_chunks: int | None = None) -> DataFrame:
+    """Train and test radar windows, written apart by split and role in chunks, bounded by the size of their input unless their number is given."""
+    n_chunks = n_chunks or chunk_count(read_table(spark, root, "raster_frames"))
     target = out or work_path(spark, "nowcast_dataset")
-    written = append_chunks(nowcast_windows(spark, root), target, ["id", "start"], n_chunks,
-                            partition_by=("split", "role"))
+    written = append_chunks(lambda c: nowcast_windows(spark, root, chunk=c, n_chunks=n_chunks), target, n_chunks, ("split", "role"))
     return written.select("split", "id", "start", "role", "step", "t", "pixels")
 
 
@@ -177,12 +182,13 @@ FROM o, n WHERE ordinal < n
 def read_training_shard(spark: SparkSession, root: str, rank: int = 1, size: int = 3,
                         end: int | None = None) -> DataFrame:
     """One worker's strided share of the training windows, radar values z-scored."""
-    windows = _train_windows(spark, root)
-    keys = windows.select("id", "start").distinct()
-    mine = sm.shard(keys, ["id", "start"], rank, size, end)
+    mine = sm.shard(_train_windows(spark, root).select("id", "start").distinct(), ["id", "start"], rank, size, end)
+    # The few window numbers join the frames of their event, so no window is shuffled.
+    chosen = mine.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("start", "ordinal"))).alias("chosen"))
+    frames = nowcast_frames(spark, root).where(F.col("split") == "train").select("id", "t", "pixels").join(chosen, "id")
     shift, scale = ZSCORE["vil"]
-    return windows.join(mine, ["id", "start"]).select(
-        "id", "start", "ordinal", "role", "step",
+    return cut_windows(frames, list(NOWCAST_STARTS), FRAME_COUNT, N_IN, N_OUT).where(F.map_contains_key("chosen", F.col("start"))).select(
+        "id", "start", F.col("chosen")[F.col("start")].alias("ordinal"), "role", "step",
         zscore_pixels("pixels", shift=shift, scale=scale).cast("array<float>").alias("pixels"))
 
 
@@ -207,28 +213,27 @@ def synrad_selection(catalog: DataFrame, channels=SYNRAD_CHANNELS) -> DataFrame:
         "id", "img_type", "file_name", "file_index", cat.split_label("time_utc").alias("split"))
 
 
-def _synrad_rasters(spark, root) -> DataFrame:
-    """``(split, id, t, ir069, ir107, vil)`` where all three raster frames exist."""
-    sel = synrad_selection(read_table(spark, root, "event_catalog")).where(F.col("img_type") != "lght")
-    stored = read_table(spark, root, "raster_frames").where(F.col("channel").isin(list(SYNRAD_RASTERS)))
-    frames = fr.usable_frames(stored.join(sel.select("file_name", "file_index").distinct(), ["file_name", "file_index"], "left_semi"))
-    j = _resolved(sel, frames, ("img_type",))
-    wide = j.groupBy("split", "id", "t").agg(
-        *[F.first(F.when(F.col("img_type") == c, F.col("pixels")), ignorenulls=True).alias(c) for c in SYNRAD_RASTERS])
-    cond = F.lit(True)
-    for c in SYNRAD_RASTERS:
-        cond = cond & F.col(c).isNotNull()
-    return wide.where(cond)
+def _synrad_rasters(spark, root, chunk: int | None = None, n_chunks: int = 1) -> DataFrame:
+    """``(split, id, t, ir069, ir107, vil)`` where all three raster frames exist.
+
+    The small selection names the event of each frame, and frames of one event and time then
+    meet once: copies fall together there and the channels line up.
+    """
+    sel = synrad_selection(read_table(spark, root, "event_catalog")).where((F.col("img_type") != "lght") & in_chunk(chunk, n_chunks))
+    stored = read_table(spark, root, "raster_frames").where(F.col("channel").isin(list(SYNRAD_RASTERS)) & fr.full_pixels())
+    wide = _resolved(sel, stored, ("img_type",)).groupBy("id", "t").agg(
+        F.first("split").alias("split"), *[F.first(F.when(F.col("img_type") == c, F.col("pixels")), ignorenulls=True).alias(c) for c in SYNRAD_RASTERS])
+    return wide.where(" AND ".join(f"{c} IS NOT NULL" for c in SYNRAD_RASTERS))
 
 
 def synrad_keys(spark: SparkSession, root: str) -> DataFrame:
     return _synrad_rasters(spark, root).select("id", "t")
 
 
-def synrad_samples(spark: SparkSession, root: str) -> DataFrame:
-    """Per-frame samples: raw infrared and radar frames with the gridded lightning counts."""
-    rasters = _synrad_rasters(spark, root)
-    ids = synrad_selection(read_table(spark, root, "event_catalog")).select("id").distinct()
+def synrad_samples(spark: SparkSession, root: str, chunk: int | None = None, n_chunks: int = 1) -> DataFrame:
+    """Per-frame samples: raw infrared and radar frames with the gridded lightning counts; of all events or one chunk of them."""
+    rasters = _synrad_rasters(spark, root, chunk, n_chunks)
+    ids = synrad_selection(read_table(spark, root, "event_catalog")).where(in_chunk(chunk, n_chunks)).select("id").distinct()
     pts = read_table(spark, root, "flash_points").join(ids, "id", "left_semi")
     counts = fl.grid_points(pts, early="drop")
     dense = fl.densify(counts, ids)
@@ -238,10 +243,11 @@ def synrad_samples(spark: SparkSession, root: str) -> DataFrame:
         F.col("counts").cast("array<float>").alias("lght"), F.col("vil").cast("array<float>").alias("vil"))
 
 
-def synrad_dataset(spark: SparkSession, root: str, out: str | None = None, n_chunks: int = 20) -> DataFrame:
-    """Train and test synthesis samples, written apart by split in bounded chunks."""
+def synrad_dataset(spark: SparkSession, root: str, out: str | None = None, n_chunks: int | None = None) -> DataFrame:
+    """Train and test synthesis samples, written apart by split in chunks, bounded by the size of their input unless their number is given."""
+    n_chunks = n_chunks or chunk_count(read_table(spark, root, "raster_frames"))
     target = out or work_path(spark, "synrad_dataset")
-    written = append_chunks(synrad_samples(spark, root), target, ["id", "t"], n_chunks, partition_by=("split",))
+    written = append_chunks(lambda c: synrad_samples(spark, root, c, n_chunks), target, n_chunks, ("split",))
     return written.select("split", "id", "t", "ir069", "ir107", "lght", "vil")
 
 

@@ -3,13 +3,14 @@
 Large sample sets are written in bounded chunks. Each chunk goes to its own
 partition folder with dynamic partition overwrite and is marked done once written,
 so a rerun after a stop skips finished chunks and rewrites an unfinished one
-instead of appending it twice. Folders whose names start with ``_`` (staging and
-markers) are ignored by Parquet readers.
+instead of appending it twice. Folders whose names start with ``_`` (the markers)
+are ignored by Parquet readers.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,32 +38,45 @@ def _touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def append_chunks(df: DataFrame, path: str, key: Sequence[str], n_chunks: int = 20,
-                  partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``df`` in ``n_chunks`` pieces by a hash of ``key``; returns the table read back.
+#: Input that a chunk of a sample set is made from, at most.
+CHUNK_BYTES = 256 << 30
 
-    Every row lands in exactly one chunk. The rows are first staged once,
-    partitioned by chunk, under ``path/_staging`` (skipped on a rerun once staging
-    has completed), so each chunk write reads only its own staged partition. A
-    rerun into the same ``path`` resumes that build; a new build needs a new path.
+
+def input_files(df: DataFrame) -> list[tuple[str, int, int]]:
+    """Path, size and time of change of every file that ``df`` reads."""
+    found = []
+    for file in sorted(df.inputFiles()):
+        fs, p = _fs(df.sparkSession, file)
+        status = fs.getFileStatus(p)
+        found.append((file, status.getLen(), status.getModificationTime()))
+    return found
+
+
+def chunk_count(df: DataFrame, limit: int = CHUNK_BYTES) -> int:
+    """Into how many chunks to cut what is made from ``df`` so that each takes at most ``limit`` bytes of it."""
+    return max(1, -(-sum(size for _, size, _ in input_files(df)) // limit))
+
+
+def append_chunks(chunk: Callable[[int], DataFrame], path: str, n_chunks: int, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a sample set in ``n_chunks`` pieces and return the table read back.
+
+    ``chunk(c)`` gives the rows of piece ``c``; together the pieces hold every row once, and each
+    is written straight to its place. The set lies in a folder of ``path`` of its own for each state
+    of the input files: a rerun adds the pieces that a stop left out, and changed input makes a new set.
     """
-    spark = df.sparkSession
-    staging = f"{path}/_staging"
-    if not path_exists(spark, f"{staging}/_SUCCESS"):
-        (df.withColumn("chunk", F.pmod(F.xxhash64(*key), F.lit(n_chunks)).cast("int"))
-         .write.mode("overwrite").partitionBy("chunk").parquet(staging))
-    schema = T.StructType([f for f in df.schema if f.name not in partition_by] + [T.StructField("chunk", T.IntegerType())]
-                          + [df.schema[c] for c in partition_by])
-    staged = spark.read.schema(T.StructType([*df.schema, T.StructField("chunk", T.IntegerType())])).parquet(staging)
+    rows = chunk(0)
+    build = hashlib.sha256(repr(input_files(rows)).encode()).hexdigest()[:16]
+    spark, target = rows.sparkSession, f"{path}/build={build}-{n_chunks}"
     for c in range(n_chunks):
-        marker = f"{path}/_chunks/{c}.done"
+        marker = f"{target}/_chunks/{c}.done"
         if path_exists(spark, marker):
             continue
-        (staged.where(F.col("chunk") == c).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("chunk", *partition_by).parquet(path))
+        (chunk(c).withColumn("chunk", F.lit(c)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("chunk", *partition_by).parquet(target))
         _touch(spark, marker)
-    return spark.read.schema(schema).parquet(path)
+    schema = T.StructType([f for f in rows.schema if f.name not in partition_by] + [T.StructField("chunk", T.IntegerType())]
+                          + [rows.schema[c] for c in partition_by])
+    return spark.read.schema(schema).parquet(target)
 
 
 def write_samples(df: DataFrame, path: str, partition_by: Sequence[str] = ("role",)) -> DataFrame:

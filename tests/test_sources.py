@@ -1,3 +1,6 @@
+import glob
+import os
+
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,7 +67,25 @@ def test_delimited_text_keeps_every_string(spark, tmp_path):
 def test_staged_runs_keep_their_id_as_text(spark, tmp_path):
     out = samples.stage_result(spark.range(2), str(tmp_path / "s"), "001")
     assert {r.run_id for r in out.collect()} == {"001"}
-    assert samples.append_chunks(spark.range(0).withColumn("k", F.lit("a")), str(tmp_path / "c"), ["id"], 2, ["k"]).count() == 0
+    assert samples.append_chunks(lambda c: spark.range(0).withColumn("k", F.lit("a")), str(tmp_path / "c"), 2, ["k"]).count() == 0
+
+
+def test_chunks_resume_and_follow_their_input(spark, tmp_path):
+    source, target, made = str(tmp_path / "in"), str(tmp_path / "out"), []
+
+    def chunk(c):
+        made.append(c)
+        return spark.read.schema("id long, k string").parquet(source).where(F.col("id") % 3 == c)
+
+    spark.range(30).withColumn("k", F.when(F.col("id") < 9, "a").otherwise("b")).write.parquet(source)
+    first = samples.append_chunks(chunk, target, 3, ["k"])
+    assert sorted(r.id for r in first.collect()) == list(range(30))
+    assert samples.chunk_count(chunk(0)) == 1 < samples.chunk_count(chunk(0), 1000)
+    os.remove(glob.glob(f"{target}/build=*/_chunks/1.done")[0])  # as if the job had stopped before its second piece
+    made.clear()
+    assert samples.append_chunks(chunk, target, 3, ["k"]).count() == 30 and made == [0, 1]
+    spark.range(100, 110).withColumn("k", F.lit("b")).write.mode("overwrite").parquet(source)
+    assert sorted(r.id for r in samples.append_chunks(chunk, target, 3, ["k"]).collect()) == list(range(100, 110))
 
 
 def test_frames_of_mixed_sizes_are_resized(spark):
