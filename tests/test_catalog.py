@@ -47,10 +47,13 @@ def test_enriched_export_reads_back(spark, small):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
 
 
+def test_enriched_rows_match_sql(spark, small):
+    assert_same(C.enriched_rows(spark, small), C.ENRICH_CATALOG_EXPORT_SQL, small, digits=5)
+
+
 def test_catalog_etl_and_load(spark, small):
     table = C.catalog_etl(spark, small)
     assert len(table.columns) == 54
-    cleaned = C.cleaned_catalog(spark, small)
-    assert table.count() == cleaned.count()
+    assert_same(table, C.ENRICH_CATALOG_EXPORT_SQL.replace("FROM event_catalog c", f"FROM ({C.CLEAN_CATALOG_SQL}) c"), small, digits=5)
     loaded = C.load_enriched_table(spark, small)
     assert loaded.count() == spark.read.parquet(f"{small}/event_catalog.parquet").count()

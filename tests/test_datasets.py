@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
 
+from squall.functions.kernels import bilinear
 from squall.plans import datasets as D
+from squall.schemas import ZSCORE
 
 from conftest import assert_same, data_dir, duck
 
@@ -65,9 +67,14 @@ def test_shuffle_is_a_permutation_that_ignores_partitioning(spark, small):
     assert {r.id: r.position for r in a} == {r.id: r.position for r in c}
 
 
-def test_stack_channels_shape(spark, small):
-    st = D.stack_channels(spark, small)
-    n = D.synrad_keys(spark, small).count()
-    assert st.count() == n * 256
-    r = st.first()
-    assert len(r.f) == 3 and 0 <= r.y < 16 and 0 <= r.x < 16
+def test_stacked_channels_are_normalised_and_on_the_radar_grid(spark, small):
+    sample = D.synrad_samples(spark, small).orderBy("id", "t").first()
+    stacked = D.stack_channels(spark, small)
+    assert stacked.count() == D.synrad_keys(spark, small).count() * 256
+    got = np.zeros((16, 16, 3))
+    for r in stacked.where(f"id = '{sample.id}' AND t = {sample.t}").collect():
+        got[r.y, r.x] = r.f
+    for k, (name, side) in enumerate((("ir069", 8), ("ir107", 8), ("lght", 48))):
+        shift, scale = ZSCORE[name]
+        frame = (np.array(sample[name]).reshape(1, side, side) - shift) / scale
+        assert np.allclose(got[:, :, k], bilinear(frame, 16, 16)[0], atol=1e-5)
