@@ -398,15 +398,15 @@ FROM ({_PROJ_SQL})
 """
 
 
-def channel_geometry(spark: SparkSession, root: str, channel: str) -> DataFrame:
-    """Projection and grid of each event in one channel, from its least catalog row of that channel."""
+def channel_geometry(spark: SparkSession, root: str, channel: str, *more: str) -> DataFrame:
+    """Projection and grid of each event in one channel, and ``more`` columns, from its least catalog row of that channel."""
     rows = _catalog(spark, root).where(F.col("img_type") == channel)
     first = cat.first_rows(
         rows.select("id", "file_name", "file_index", "proj", "llcrnrlat", "llcrnrlon", "size_x", "size_y",
-                    "height_m", "width_m"),
+                    "height_m", "width_m", *more),
         order=["file_name", "file_index"])
     return _projection(first).select("id", "lat_0", "lon_0", "radius", "pixel_w", "pixel_h", "x0", "y0",
-                                     "size_x", "size_y", "height_m", "width_m")
+                                     "size_x", "size_y", "height_m", "width_m", *more)
 
 
 def lightning_geometry(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from squall.plans import catalog, datasets, lightning, models, reports
+from squall.functions import geo
+from squall.plans import catalog, comparison, datasets, lightning, models, reports
 from squall.schemas import CATALOG
 from squall.sources import records
 
@@ -21,6 +22,8 @@ CASES = [
     (datasets.nowcast_exclusions, datasets.NOWCAST_EXCLUSIONS_SQL),
     (lightning.flash_radar_agreement, lightning.FLASH_RADAR_AGREEMENT_SQL),
     (models.skill_by_month, models.SKILL_BY_MONTH_SQL),
+    (reports.reports_in_view, reports.REPORTS_IN_VIEW_SQL),
+    (comparison.model_skill_differences, comparison.MODEL_SKILL_DIFFERENCES_SQL),
 ]
 
 
@@ -36,6 +39,29 @@ def test_used_events_are_those_of_the_training_set(spark):
     assert used == {r.id for r in datasets.nowcast_windows(spark, root).select("id").distinct().collect()} and used
 
 
+def test_reports_of_other_events_are_seen(spark, tmp_path):
+    """Reports under made-up event numbers, with months in small letters and some unreadable times."""
+    spark.read.parquet(f"{data_dir('sf0.01')}/event_catalog.parquet").write.parquet(f"{tmp_path}/event_catalog.parquet")
+    moved = spark.read.parquet(f"{data_dir('sf0.01')}/storm_reports.parquet").withColumns({
+        "event_id": F.col("event_id") + 5_000_000, "begin_date_time": F.when(F.col("event_id") % 5 == 0, "31-FEB-19 10:00:00").otherwise(F.lower("begin_date_time"))})
+    moved.write.parquet(f"{tmp_path}/storm_reports.parquet")
+    found = reports.reports_in_view(spark, str(tmp_path))
+    assert_same(found, reports.REPORTS_IN_VIEW_SQL, str(tmp_path))
+    assert found.count() > 5 and found.where("own").isEmpty()
+
+
+def test_cells_hold_every_point_of_a_grid(spark):
+    rng = np.random.default_rng(8)
+    grids = [tuple(map(float, (i, rng.uniform(-180, 180), rng.uniform(-90, 90), 6.4e6, *rng.uniform(-6e6, 6e6, 2), *rng.uniform(1e4, 3e6, 2)))) for i in range(40)]
+    made = spark.createDataFrame(grids, "grid double, lon_0 double, lat_0 double, radius double, x0 double, y0 double, width_m double, height_m double")
+    points = made.crossJoin(spark.range(400)).withColumns({"x": F.col("x0") + F.rand(1) * F.col("width_m"), "y": F.col("y0") + F.rand(2) * F.col("height_m")})
+    lon, lat = geo.laea_inverse("x", "y", "lon_0", "lat_0", "radius")
+    rows = points.where("hypot(x, y) < 2 * radius").select("grid", geo.place_cell(lon, lat).alias("cell")).distinct().collect()
+    cells = {g[0]: set(geo.grid_cells(*g[1:])) for g in grids}
+    assert len(rows) > 100 and all(r.cell in cells[r.grid] for r in rows)
+    assert geo.grid_cells(0.0, 0.0, float("nan"), 0.0, 0.0, 1.0, 1.0) == []
+
+
 def test_amounts_in_dollars(spark):
     made = {"10.00K": 10_000, " 1.5m ": 1_500_000, "2B": 2e9, "250": 250, "0": 0, "": None, "K": None, "1.5.2K": None, "5 K": None, "-3K": None, "1.K": None, None: None}
     rows = spark.createDataFrame([(k,) for k in made], "t string").select("t", reports.dollars("t").alias("d")).collect()
