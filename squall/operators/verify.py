@@ -208,6 +208,17 @@ def uniform_edges(bins: int, low: float, high: float) -> list[float]:
     return [low + (high - low) * i / bins for i in range(bins)] + [high]
 
 
+def edges_of_data(pairs: DataFrame, bins: int) -> list[float]:
+    """Edges of equal bins from the least to the largest value on either side; from 0 to 1 without pairs.
+
+    If all values are equal, the bins reach half a unit to either side of them.
+    """
+    low, high = pairs.where(valid_pair()).agg(F.min(F.least("truth", "pred")), F.max(F.greatest("truth", "pred"))).first()
+    if low is None:
+        return uniform_edges(bins, 0.0, 1.0)
+    return uniform_edges(bins, low, high) if low < high else uniform_edges(bins, low - 0.5, high + 0.5)
+
+
 def joint_histogram(pairs: DataFrame, edges: Sequence[float] = RADAR_EDGES,
                     pred_edges: Sequence[float] | None = None, by: Sequence[str] = ("model",),
                     weight: str | None = None) -> DataFrame:

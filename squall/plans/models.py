@@ -170,8 +170,10 @@ FROM ({_COUNTS_SQL})
 """
 
 
-def joint_histogram(spark: SparkSession, root: str, edges: Sequence[float] = RADAR_EDGES) -> DataFrame:
-    return vf.joint_histogram(stored_pairs(spark, root), edges, by=["model"])
+def joint_histogram(spark: SparkSession, root: str, edges: Sequence[float] | int = RADAR_EDGES) -> DataFrame:
+    """Truth-by-forecast counts per model, on the given edges or in a number of equal bins over the data's range."""
+    pairs = stored_pairs(spark, root)
+    return vf.joint_histogram(pairs, vf.edges_of_data(pairs, edges) if isinstance(edges, int) else edges, by=["model"])
 
 
 def _bin_sql(v):
