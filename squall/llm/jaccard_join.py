@@ -139,6 +139,8 @@ def candidate_edges(groups: DataFrame, threshold: float, tolerance: float) -> Da
 
 def equal_shingles(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Size of the intersection for each pair of sets; ``left`` is in ascending order."""
+    if not len(left):
+        return np.zeros(0, np.int64)
     _, codes = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.cumsum([0] + [len(s) for s in sets])
     marked, out = np.zeros(codes.max(initial=0) + 1, bool), np.zeros(len(left), np.int64)
