@@ -28,14 +28,20 @@ CATALOG_KEY = ["id", "img_type", "file_name", "file_index"]
 MERGED_BATCHES, SNAPSHOT = 10, "_snapshot"
 #: Parts of the flash totals by event; a batch rewrites only those of its events.
 TOTAL_PARTS = 64
+#: Size of the files that one micro-batch reads.
+BATCH_SIZE = 1 << 30
 
 
-def stream_table(spark: SparkSession, root: str, name: str, max_files: int = 1) -> DataFrame:
-    """A file stream over table ``name`` in folder ``root``, a few files per micro-batch.
+def stream_table(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A file stream over table ``name`` in folder ``root``.
 
-    The table may be one file or a folder of part files.
+    A micro-batch takes up to ``max_files`` files or, by default, as many as have
+    ``BATCH_SIZE`` together: each batch reads what earlier ones stored, so many small files
+    one by one would take time with the square of their number. The table may be one file
+    or a folder of part files.
     """
-    stream = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", max_files)
+    limit = ("maxBytesPerTrigger", BATCH_SIZE) if max_files is None else ("maxFilesPerTrigger", max_files)
+    stream = spark.readStream.schema(TABLES[name]).option(*limit)
     if is_folder(spark, table_path(root, name)):
         return stream.parquet(table_path(root, name))
     return stream.option("pathGlobFilter", f"{name}.parquet").parquet(root)
@@ -107,7 +113,7 @@ def catalog_upsert_stream(spark: SparkSession, root: str, target: str | None = N
 # ------------------------------------------------------------------ flash totals
 
 def flash_grid_stream(spark: SparkSession, root: str, target: str | None = None,
-                      checkpoint: str | None = None, max_files: int = 1) -> DataFrame:
+                      checkpoint: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per-event, per-frame flash totals ``(id, t, n_flashes, n_cells)`` kept current as flashes arrive, in any order.
 
     Below ``target`` lie the table ``totals``, which every batch brings up to date, and what that takes:
@@ -129,10 +135,11 @@ def flash_grid_stream(spark: SparkSession, root: str, target: str | None = None,
             seen = spark.read.schema(seen_type).parquet(f"{target}/flashes").where((F.col("epoch") < epoch) & F.col("day").isin(days))
             fresh = fresh.join(seen.select(*columns), columns, "left_anti")
         number = F.lit(epoch).cast("long").alias("epoch")
-        _overwrite_partitions(fresh.select("*", number), f"{target}/flashes", ["epoch", "day"])
+        # One task writes a day, or each of them would write a small file for every day.
+        _overwrite_partitions(fresh.repartition("day").select("*", number), f"{target}/flashes", ["epoch", "day"])
         stored = spark.read.schema(seen_type).parquet(f"{target}/flashes").where(F.col("epoch") == epoch)
         cells = flash_cells(stored).select("*", number, F.pmod(F.xxhash64("id"), F.lit(TOTAL_PARTS)).cast("int").alias("part"))
-        _overwrite_partitions(cells, f"{target}/cells", ["epoch", "part"])
+        _overwrite_partitions(cells.repartition("part"), f"{target}/cells", ["epoch", "part"])
         known = spark.read.schema(cells.schema).parquet(f"{target}/cells").where(F.col("epoch") <= epoch)
         parts = [r.part for r in known.where(F.col("epoch") == epoch).select("part").distinct().collect()]
         _overwrite_partitions(cell_totals(known.where(F.col("part").isin(parts)), "part"), f"{target}/totals", ["part"])
@@ -162,7 +169,7 @@ FORECAST_KEY = ["model", "id", "start", "lead"]
 
 
 def forecast_scores_stream(spark: SparkSession, root: str, target: str | None = None,
-                           checkpoint: str | None = None, max_files: int = 1,
+                           checkpoint: str | None = None, max_files: int | None = None,
                            threshold: float = EVENT_THRESHOLD) -> DataFrame:
     """Contingency counts per model and lead kept current as forecasts arrive.
 

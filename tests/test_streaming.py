@@ -101,3 +101,12 @@ def test_streams_without_rows_or_matches(spark, small, tmp_path):
     spark.read.parquet(f"{small}/model_forecasts.parquet").repartition(2).write.parquet(f"{tmp_path}/unseen/model_forecasts.parquet")
     spark.read.parquet(f"{small}/raster_frames.parquet").limit(0).write.parquet(f"{tmp_path}/unseen/raster_frames.parquet")
     assert S.forecast_scores_stream(spark, f"{tmp_path}/unseen").count() == 0
+
+
+def test_many_small_files_are_taken_together(spark, small, tmp_path):
+    folder = str(tmp_path / "in" / "flash_points.parquet")
+    spark.read.parquet(f"{small}/flash_points.parquet").repartition(6).write.parquet(folder)
+    target = tmp_path / "t"
+    out = S.flash_grid_stream(spark, str(tmp_path / "in"), str(target), str(tmp_path / "ck"))
+    assert_same(out, L.FLASH_TOTALS_SQL, small)
+    assert len(list((target / "flashes").glob("epoch=*"))) == 1
