@@ -91,3 +91,18 @@ def level_of(value: str | Column, edges: Sequence[float] = RADAR_EDGES) -> Colum
         lvl = len(edges) - i
         expr = F.when(cond, lvl) if expr is None else expr.when(cond, lvl)
     return F.when(v.isNull() | F.isnan(v), F.lit(None)).otherwise(expr.otherwise(0)).cast("int")
+
+
+def dense_counts(sparse: str | Column, size: int) -> Column:
+    """An INT array of ``size`` cells, zeros elsewhere, from structs ``(c, n)``: the count ``n`` of cell ``c``.
+
+    ``sparse`` is in ascending order of distinct cells; NULL stands for no counts at all.
+    """
+    s = _c(sparse)
+
+    def with_gap(cell: Column, i: Column) -> Column:
+        before = F.when(i > 0, F.get(s, i - 1)["c"]).otherwise(-1)
+        return F.concat(F.array_repeat(F.lit(0), cell["c"] - before - 1), F.array(cell["n"]))
+
+    rest = F.array_repeat(F.lit(0), size - 1 - F.element_at(s, -1)["c"])
+    return F.when(s.isNull(), F.array_repeat(F.lit(0), size)).otherwise(F.concat(F.flatten(F.transform(s, with_gap)), rest))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squall.functions.kernels import scatter_counts
+from squall.functions.columns import dense_counts
 from squall.schemas import CENTER_FRAME, FRAME_COUNT, FRAME_STEP_S, LIGHTNING_GRID
 
 CELL_KEY = ["id", "t", "y", "x"]
@@ -77,21 +77,19 @@ def densify(counts: DataFrame, events: DataFrame, n_frames: int = FRAME_COUNT,
             w: int = LIGHTNING_GRID, h: int = LIGHTNING_GRID) -> DataFrame:
     """Full grids ``(id, t, counts)`` with zeros, row-major ``y*w + x``, for every event and frame.
 
-    Sparse counts are gathered per ``(id, t)`` (at most ``w*h`` entries) and
-    scattered into the dense grid by a vectorised kernel; an event without flashes
-    gets all-zero grids.
+    Counts are gathered per ``(id, t)`` (at most ``w*h`` entries) and the gaps between
+    them filled with zeros; an event without flashes gets all-zero grids.
     """
-    sparse = counts.groupBy("id", "t").agg(
-        F.collect_list(F.struct((F.col("y") * w + F.col("x")).alias("c"), F.col("n").cast("int").alias("n")))
-        .alias("_s"))
+    cells = counts.groupBy("id", "t", "y", "x").agg(F.sum("n").cast("int").alias("n"))
+    sparse = cells.groupBy("id", "t").agg(
+        F.sort_array(F.collect_list(F.struct((F.col("y") * w + F.col("x")).alias("c"), "n"))).alias("_s"))
     frames = events.select("id").distinct() \
         .select("id", F.explode(F.sequence(F.lit(0), F.lit(n_frames - 1))).alias("t"))
-    # Spread the (small) sparse rows before the dense grids are built, so the grid
-    # kernel runs in many tasks even when the sparse input is tiny.
+    # Spread the (small) sparse rows before the dense grids are built, so that many
+    # tasks build them even when the sparse input is tiny.
     n_parts = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     joined = frames.join(sparse, ["id", "t"], "left").repartition(n_parts, "id", "t")
-    dense = scatter_counts(F.col("_s.c"), F.col("_s.n"), w * h)
-    return joined.select("id", F.col("t").cast("int").alias("t"), dense.alias("counts"))
+    return joined.select("id", F.col("t").cast("int").alias("t"), dense_counts("_s", w * h).alias("counts"))
 
 
 def flash_summary(grid: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from squall.operators.flashes import densify
 from squall.plans import lightning as L
 from squall.plans import rasters as R
 
@@ -79,3 +80,14 @@ def test_active_cells_close_to_exact(spark, folder):
             assert got[k] == v
         else:
             assert abs(got[k] - v) <= 0.05 * v
+
+
+def test_dense_grids_need_no_python_workers(spark, small):
+    plan = L.dense_flash_grids(spark, small)._jdf.queryExecution().toString()
+    assert "Python" not in plan and "Arrow" not in plan
+
+
+def test_dense_grids_fill_gaps_and_add_repeated_cells(spark):
+    counts = spark.createDataFrame([("a", 0, 0, 1, 2), ("a", 0, 1, 1, 3), ("a", 0, 1, 1, 4), ("a", 1, 0, 0, 5)], "id string, t int, y int, x int, n long")
+    grids = densify(counts, spark.createDataFrame([("a",), ("b",)], "id string"), n_frames=2, w=2, h=2)
+    assert sorted(map(tuple, grids.collect())) == [("a", 0, [0, 2, 0, 7]), ("a", 1, [5, 0, 0, 0]), ("b", 0, [0] * 4), ("b", 1, [0] * 4)]
