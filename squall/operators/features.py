@@ -33,16 +33,26 @@ def gram_matrix(fm: DataFrame) -> DataFrame:
 
     The locations of a frame that lie in one Arrow batch are summed by one matrix
     product; Spark adds up the parts, so a frame may be spread over any number of tasks.
+    They are added a whole row of the matrix at a time, as a row of its own for every
+    entry would fill the memory of a task with keys.
     """
     keys = [*FRAME, "source", "layer"]
     rows = fm.select(*keys, "feats")
     schema = T.StructType([*rows.schema.fields[:-1], T.StructField("channels", T.IntegerType()),
                            T.StructField("total", T.ArrayType(T.DoubleType())), T.StructField("n", T.ArrayType(T.DoubleType()))])
     parts = rows.mapInArrow(lambda batches: partial_products(batches, keys), schema)
-    cells = parts.select(*keys, "channels", F.posexplode(F.arrays_zip("total", "n")).alias("k", "_z"))
-    return cells.groupBy(*keys, F.floor(F.col("k") / F.col("channels")).cast("int").alias("c"),
-                         (F.col("k") % F.col("channels")).alias("d")).agg(
-        F.try_divide(F.sum("_z.total"), F.sum("_z.n")).alias("g"))
+    width = F.col("channels")
+    lines = F.transform(F.sequence(F.lit(0), width - 1), lambda c: F.arrays_zip(
+        F.slice("total", c * width + 1, width).alias("total"), F.slice("n", c * width + 1, width).alias("n")))
+    blank = F.array().cast("array<struct<total: double, n: double>>")
+
+    def plus(a: Column, b: Column) -> Column:
+        # A part with fewer channels lacks the last entries.
+        return F.struct(*[(F.coalesce(a[v], F.lit(0.0)) + F.coalesce(b[v], F.lit(0.0))).alias(v) for v in ("total", "n")])
+
+    rows = parts.select(*keys, F.posexplode(lines).alias("c", "line")).groupBy(*keys, "c").agg(F.collect_list("line").alias("lines"))
+    sums = F.aggregate("lines", blank, lambda total, line: F.zip_with(total, line, plus))
+    return rows.select(*keys, "c", F.posexplode(sums).alias("d", "_z")).select(*keys, "c", "d", F.try_divide("_z.total", "_z.n").alias("g"))
 
 
 def _sq_diff_sum(a: str, b: str) -> Column:

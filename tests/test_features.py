@@ -38,3 +38,14 @@ def test_curve_ignores_partitioning(spark):
     one = sorted(ft.precision_recall_curve(df.repartition(1)).select("pair_id", "rank", "tp").collect())
     many = sorted(ft.precision_recall_curve(df.repartition(7)).select("pair_id", "rank", "tp").collect())
     assert one == many
+
+
+def test_gram_matrix_groups_by_matrix_row(spark):
+    from squall.operators import features as ft
+    maps = spark.createDataFrame([("e", 0, 1, "truth", 1, 0, [1.0, 2.0]), ("e", 0, 1, "truth", 1, 1, [3.0, 4.0, 5.0])],
+                                 "id string, start int, lead int, source string, layer int, loc int, feats array<float>").repartition(2)
+    gram = ft.gram_matrix(maps)
+    assert {(r.c, r.d): r.g for r in gram.collect()} == {
+        (0, 0): 5.0, (0, 1): 7.0, (1, 0): 7.0, (1, 1): 10.0, (0, 2): 15.0, (2, 0): 15.0, (1, 2): 20.0, (2, 1): 20.0, (2, 2): 25.0}
+    aggregates = [line for line in gram._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Aggregate [" in line]
+    assert len(aggregates) == 1 and " d#" not in aggregates[0]
