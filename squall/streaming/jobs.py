@@ -176,6 +176,7 @@ def forecast_scores_stream(spark: SparkSession, root: str, target: str | None =
     Each batch keeps only forecast keys not written by an earlier epoch (the seen
     keys live in the output table itself, not in executor state), scores them
     against the static observed radar and writes keys and counts under its epoch.
+    Keys and events grow with the table, so they are merged and never sent through the driver.
     """
     target = target or work_path(spark, "forecast_scores")
     checkpoint = checkpoint or work_path(spark, "forecast_stream_ck")
@@ -186,11 +187,11 @@ def forecast_scores_stream(spark: SparkSession, root: str, target: str | None =
         fresh = batch.dropDuplicates(FORECAST_KEY)
         if path_exists(spark, keys_path):
             seen = spark.read.schema(batch.select(*FORECAST_KEY).schema.add("epoch", "long")).parquet(keys_path).where(F.col("epoch") < epoch).select(*FORECAST_KEY)
-            fresh = fresh.join(seen, FORECAST_KEY, "left_anti")
+            fresh = fresh.join(seen.hint("merge"), FORECAST_KEY, "left_anti")
         fresh = fresh.checkpoint(eager=True)
         _overwrite_partitions(fresh.select(*FORECAST_KEY).withColumn("epoch", F.lit(epoch)), keys_path, ["epoch"])
-        frames = radar.join(fresh.select("id").distinct(), "id", "left_semi")
-        pairs, _ = vf.forecast_pairs(fresh, fr.sequences(frames, "vil", n_frames=None))
+        frames = radar.join(fresh.select("id").distinct().hint("merge"), "id", "left_semi")
+        pairs, _ = vf.forecast_pairs(fresh, fr.sequences(frames, "vil", n_frames=None).hint("merge"))
         counts = vf.contingency_counts(pairs, ["model", "lead"], threshold).withColumn("epoch", F.lit(epoch))
         _overwrite_partitions(counts, counts_path, ["epoch"])
 

@@ -110,3 +110,18 @@ def test_many_small_files_are_taken_together(spark, small, tmp_path):
     out = S.flash_grid_stream(spark, str(tmp_path / "in"), str(target), str(tmp_path / "ck"))
     assert_same(out, L.FLASH_TOTALS_SQL, small)
     assert len(list((target / "flashes").glob("epoch=*"))) == 1
+
+
+def test_forecast_scoring_sends_no_table_through_the_driver(spark, small, tmp_path, monkeypatch):
+    plans, write = [], S._overwrite_partitions
+
+    def noted(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, *args)
+
+    monkeypatch.setattr(S, "_overwrite_partitions", noted)
+    spark.read.parquet(f"{small}/model_forecasts.parquet").repartition(2).write.parquet(f"{tmp_path}/in/model_forecasts.parquet")
+    spark.read.parquet(f"{small}/raster_frames.parquet").write.parquet(f"{tmp_path}/in/raster_frames.parquet")
+    S.forecast_scores_stream(spark, f"{tmp_path}/in", max_files=1)
+    assert len(plans) == 4 and any("SortMergeJoin" in p for p in plans)
+    assert not any("Broadcast" in p for p in plans)
