@@ -1,6 +1,8 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from squall.functions.kernels import FRAMES, resized_batches
 from squall.operators.flashes import densify
 from squall.plans import lightning as L
 from squall.plans import rasters as R
@@ -91,3 +93,10 @@ def test_dense_grids_fill_gaps_and_add_repeated_cells(spark):
     counts = spark.createDataFrame([("a", 0, 0, 1, 2), ("a", 0, 1, 1, 3), ("a", 0, 1, 1, 4), ("a", 1, 0, 0, 5)], "id string, t int, y int, x int, n long")
     grids = densify(counts, spark.createDataFrame([("a",), ("b",)], "id string"), n_frames=2, w=2, h=2)
     assert sorted(map(tuple, grids.collect())) == [("a", 0, [0, 2, 0, 7]), ("a", 1, [5, 0, 0, 0]), ("b", 0, [0] * 4), ("b", 1, [0] * 4)]
+
+
+def test_resampling_yields_a_bounded_number_of_frames():
+    whole = pa.RecordBatch.from_pydict({"t": list(range(600)), "a": pa.array([[float(i)] * 4 for i in range(600)], pa.list_(pa.float32()))})
+    parts = list(resized_batches([whole], {"a": 2}, 3))
+    assert max(map(len, parts)) == FRAMES
+    assert [row for part in parts for row in part.to_pylist()] == [{"t": i, "a": [float(i)] * 9} for i in range(600)]
