@@ -78,3 +78,8 @@ def test_stacked_channels_are_normalised_and_on_the_radar_grid(spark, small):
         shift, scale = ZSCORE[name]
         frame = (np.array(sample[name]).reshape(1, side, side) - shift) / scale
         assert np.allclose(got[:, :, k], bilinear(frame, 16, 16)[0], atol=1e-5)
+
+
+def test_synthesis_samples_need_no_python_workers(spark, small):
+    plan = D.synrad_samples(spark, small)._jdf.queryExecution().toString()
+    assert "Python" not in plan and "InArrow" not in plan
