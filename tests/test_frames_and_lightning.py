@@ -6,6 +6,7 @@ from squall.functions.kernels import FRAMES, resized_batches
 from squall.operators.flashes import densify
 from squall.plans import lightning as L
 from squall.plans import rasters as R
+from squall.schemas import RASTER_FRAMES
 
 from conftest import assert_same, data_dir, duck
 
@@ -60,6 +61,24 @@ def test_resize_bilinear_matches_brute_force(spark, small):
         np.testing.assert_allclose(got[(fname, idx, t)], want, rtol=1e-9, atol=1e-9)
 
 
+def test_restacked_sequences_hold_each_whole_frame_once(spark, tmp_path):
+    frames = [
+        ("a", 0, "e", "vil", 1, 1, 2, [3, 4]),
+        ("a", 0, "e", "vil", 0, 1, 2, [1, None]),
+        ("a", 0, "e", "vil", 2, 1, 2, [9]),
+        ("a", 1, "e", "vil", 5, 1, 1, [5]),
+        ("b", 0, "f", "vil", 0, 1, 1, None),
+        ("c", 0, "g", "ir069", 0, 1, 1, [7]),
+        (None, None, None, "vil", None, 1, 1, [8]),
+    ]
+    for name, rows in (("twice", frames * 2), ("empty", [])):
+        spark.createDataFrame(rows, RASTER_FRAMES).write.parquet(str(tmp_path / name / "raster_frames.parquet"))
+    found = R.restack_frames(spark, str(tmp_path / "twice")).collect()
+    assert sorted(map(tuple, found), key=repr) == [
+        ("a", 0, "e", 2, [[1, None], [3, 4]]), ("a", 1, "e", 1, [[5]]), (None, None, None, 1, [[8]])]
+    assert R.restack_frames(spark, str(tmp_path / "empty")).collect() == []
+
+
 def test_pixel_quantiles_within_rank_error(spark, small):
     res = R.pixel_quantiles_approx(spark, small).collect()
     con = duck(small)

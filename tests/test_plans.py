@@ -3,6 +3,7 @@ import pytest
 from squall.plans import features as FE
 from squall.plans import lightning as L
 from squall.plans import models as M
+from squall.plans import rasters as R
 from squall.plans import verification as V
 
 
@@ -35,3 +36,9 @@ def test_frames_stay_whole(spark, small, job):
 def test_flash_table_is_shuffled_once(spark, small):
     plan = _plan(L.grid_flashes(spark, small))
     assert plan.count("Exchange") == 1
+
+
+def test_frames_are_shuffled_once_to_be_restacked(spark, small):
+    plan = _plan(R.restack_frames(spark, small))
+    assert plan.count("Exchange") == 1
+    assert plan.index("Exchange") < plan.index("Filter")
