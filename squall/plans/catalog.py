@@ -473,7 +473,9 @@ FROM (SELECT DISTINCT * FROM flash_points) f JOIN ({_LGHT_GEOM_SQL}) g USING (id
 
 def geolocate_grid(spark: SparkSession, root: str) -> DataFrame:
     """Longitude and latitude of every pixel of each event's lightning grid."""
-    g = lightning_geometry(spark, root)
+    # An event's short row becomes a whole grid, so events are dealt out evenly first: their few bytes would all fit one task.
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    g = lightning_geometry(spark, root).repartition(n_parts)
     cells = g.select("*", F.explode(F.sequence(F.lit(0), F.col("size_y").cast("int") - 1)).alias("y")) \
         .select("*", F.explode(F.sequence(F.lit(0), F.col("size_x").cast("int") - 1)).alias("x"))
     lon, lat = geo.laea_inverse(F.col("x0") + F.col("x") * F.col("pixel_w"),

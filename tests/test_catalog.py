@@ -1,6 +1,9 @@
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from squall.plans import catalog as C
+from squall.schemas import CATALOG
 
 from conftest import assert_same, data_dir
 
@@ -36,6 +39,25 @@ def test_catalog_job_matches_sql(spark, job, sql, folder):
     assert_same(job(spark, root), sql, root, digits=5)
 
 
+def test_pixel_positions_are_worked_out_by_all_tasks_alike(spark, tmp_path):
+    grid = {"img_type": "lght", "file_name": "a", "file_index": 0, "proj": "+proj=laea +lat_0=38 +lon_0=-98 +a=6370997.0",
+            "llcrnrlat": 35.0, "llcrnrlon": -100.0, "size_x": 4, "size_y": 3, "height_m": 3000.0, "width_m": 4000.0}
+    rows = [grid | {"id": f"R{i}"} for i in range(21)]
+    rows += [grid | {"id": "R0", "file_name": "b", "size_x": 9}] * 50
+    rows += [grid | {"id": None}, grid | {"id": "no projection", "proj": None}, grid | {"id": "no corner", "llcrnrlat": None}]
+    rows += [grid | {"id": "other channel", "img_type": "vil"}]
+    pq.write_table(spark.createDataFrame(rows, CATALOG).toArrow(), tmp_path / "event_catalog.parquet")
+    pixels = C.geolocate_grid(spark, str(tmp_path))
+    assert [r["count"] for r in pixels.groupBy(F.spark_partition_id()).count().collect()] == [3 * 12] * 8
+    assert_same(pixels, C.GEOLOCATE_GRID_SQL, str(tmp_path), digits=5)
+
+
+def test_pixels_of_an_event_without_a_grid_or_of_no_event_are_none(spark, tmp_path):
+    for name, rows in (("no size", [{"id": "R0", "img_type": "lght", "file_name": "a", "file_index": 0}]), ("empty", [])):
+        spark.createDataFrame(rows, CATALOG).write.parquet(str(tmp_path / name / "event_catalog.parquet"))
+        assert C.geolocate_grid(spark, str(tmp_path / name)).collect() == []
+
+
 def test_clean_catalog_round_trips(spark, small):
     saved = C.clean_catalog(spark, small, header=True)
     assert_same(saved, C.CLEAN_CATALOG_SQL, small)
